@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilecast.operators import catalog as catalog_ops
-from tilecast.operators import encode, layout, palette, rows, specs as specs_ops
+from tilecast.operators import approx, encode, graph, layout, palette, profile, quality, rows
+from tilecast.operators import specs as specs_ops
 from tilecast.plans.pipeline import ChartPipeline
 from tilecast.sources.query import scan_query as run_source_query
 from tilecast.sources.tables import ChartTables
@@ -203,3 +204,155 @@ def incremental_render(spark: SparkSession, base_dir: str, since=INCREMENTAL_SIN
 def render_as_of(spark: SparkSession, base_dir: str, cutoff=AS_OF_CUTOFF) -> DataFrame:
     """Documents as they would have been at ``cutoff``, from the rows landed by then."""
     return _pipeline(spark, base_dir, cutoff=cutoff).documents()
+
+
+# --- data quality ---------------------------------------------------------------
+
+
+def validate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.validate_rows(_tables(spark, base_dir).chart_rows)
+
+
+def validate_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return catalog_ops.validate_catalog(t.color_sets, t.colors)
+
+
+def id_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.id_gaps(_pipeline(spark, base_dir).clean)
+
+
+def densify_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.densify_ids(_pipeline(spark, base_dir).clean)
+
+
+def duplicate_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.duplicate_ids(_tables(spark, base_dir).chart_rows)
+
+
+def orphan_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return quality.orphan_rows(t.chart_rows, t.chart_specs)
+
+
+def late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.late_rows(_tables(spark, base_dir).chart_rows)
+
+
+def batch_load_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.batch_load_report(_tables(spark, base_dir).chart_rows)
+
+
+def long_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.long_values(_pipeline(spark, base_dir).clean)
+
+
+def unsafe_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.unsafe_urls(_pipeline(spark, base_dir).clean)
+
+
+def markup_hazards(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = _pipeline(spark, base_dir)
+    return quality.markup_hazards(p.clean, p.specs)
+
+
+def class_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = _pipeline(spark, base_dir)
+    return quality.class_collisions(p.values, p.drawn)
+
+
+def value_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.value_variants(_pipeline(spark, base_dir).clean)
+
+
+def clipped_charts(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = _pipeline(spark, base_dir)
+    return quality.clipped_charts(p.clean, p.specs)
+
+
+def off_canvas_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = _pipeline(spark, base_dir)
+    return quality.off_canvas_cells(p.clean, p.specs)
+
+
+def bad_palette_colors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.bad_palette_colors(_pipeline(spark, base_dir).palettes)
+
+
+def invalid_specs(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = _pipeline(spark, base_dir)
+    return profile.invalid_specs(p.tables.chart_specs, p.tables.color_sets, p.clean)
+
+
+# --- profiles -------------------------------------------------------------------
+
+def chart_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = _pipeline(spark, base_dir)
+    return profile.chart_summary(p.tables.chart_rows, p.tables.chart_specs, p.clean, p.specs)
+
+
+def overflow_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.overflow_report(_pipeline(spark, base_dir).values)
+
+
+def palette_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = _pipeline(spark, base_dir)
+    return profile.palette_usage(p.catalog, p.specs, p.values)
+
+
+def mode_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    first = ChartPipeline(t, mode=encode.FIRST).values
+    frequent = ChartPipeline(t, mode=encode.FREQUENT).values
+    return profile.mode_comparison(first, frequent)
+
+
+def smallest_palette_for_coverage(spark: SparkSession, base_dir: str, p: float = 0.9) -> DataFrame:
+    return profile.smallest_palette_for_coverage(_pipeline(spark, base_dir).clean, p)
+
+
+def global_frequent_colors(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = _pipeline(spark, base_dir)
+    return profile.global_frequent_colors(p.clean, p.catalog)
+
+
+def value_color_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.value_color_conflicts(_pipeline(spark, base_dir).values)
+
+
+def chart_size_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.chart_size_histogram(_pipeline(spark, base_dir).clean)
+
+
+def chart_value_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.chart_value_components(_pipeline(spark, base_dir).clean)
+
+
+CHURN_BEFORE = dt.datetime(2026, 5, 1, tzinfo=UTC)
+CHURN_AFTER = dt.datetime(2026, 6, 1, tzinfo=UTC)
+
+
+def legend_churn(spark: SparkSession, base_dir: str, t1=CHURN_BEFORE, t2=CHURN_AFTER) -> DataFrame:
+    """Values whose palette slot changed between the cutoffs t1 < t2."""
+    t = _tables(spark, base_dir)
+    before = encode.top_values(ChartPipeline(t, cutoff=t1).values)
+    after = encode.top_values(ChartPipeline(t, cutoff=t2).values)
+    return profile.slot_changes(before, after, "slot_before", "slot_after")
+
+
+# --- approximate profiles ----------------------------------------------------------
+
+def approx_distinct_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_distinct_values(_pipeline(spark, base_dir).clean)
+
+
+def approx_top_values(spark: SparkSession, base_dir: str, phi: float = 0.01) -> DataFrame:
+    return approx.approx_top_values(_pipeline(spark, base_dir).clean, phi)
+
+
+def chart_size_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.chart_size_quantiles(_pipeline(spark, base_dir).clean)
+
+
+def sampled_preview_rows(spark: SparkSession, base_dir: str, m: int = 200, seed: int = 7) -> DataFrame:
+    return approx.sampled_preview_rows(_pipeline(spark, base_dir).clean, m, seed)

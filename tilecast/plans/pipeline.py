@@ -35,13 +35,21 @@ class ChartPipeline:
     restricts the run to those charts.
     """
 
-    def __init__(self, tables: ChartTables, mode: str | None = None, cutoff=None, charts: DataFrame | None = None):
+    def __init__(
+        self,
+        tables: ChartTables,
+        mode: str | None = None,
+        cutoff=None,
+        charts: DataFrame | None = None,
+        clean: DataFrame | None = None,
+    ):
         if mode is not None and mode not in encode.MODES:
             raise ValueError(f"unknown mode {mode!r}; expected one of {encode.MODES}")
         self.tables = tables
         self.mode = mode
         self.cutoff = cutoff
         self.charts = charts
+        self._clean = clean
 
     def _restrict(self, df: DataFrame) -> DataFrame:
         return df if self.charts is None else df.join(self.charts, "chart_id", "left_semi")
@@ -55,6 +63,9 @@ class ChartPipeline:
 
     @cached_property
     def clean(self) -> DataFrame:
+        """Clean current rows; given directly when they are maintained elsewhere (e.g. by a stream)."""
+        if self._clean is not None:
+            return self._restrict(self._clean)
         return rows.clean_rows(self.landed)
 
     @cached_property

@@ -40,3 +40,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         spark.conf.set(CHECKPOINT_CONF, current)
     spark.sparkContext.setCheckpointDir(current)
     return current
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back from there.
+
+    Used for compact intermediate tables that several later steps read, so they
+    are computed once, their lineage is cut, and a lost executor cannot make two
+    readers see different rows.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilecast.config import ensure_checkpoint_dir
+from tilecast.config import materialize
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
@@ -65,8 +65,7 @@ def _numbered(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
         .withColumn("_pos", F.col("_rid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
         .drop("_rid")
     )
-    ensure_checkpoint_dir(spark)
-    return tagged.checkpoint(eager=True)
+    return materialize(tagged)
 
 
 _COMBINE = {"sum": F.sum, "min": F.min, "max": F.max}

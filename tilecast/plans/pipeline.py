@@ -20,6 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tilecast.config import materialize
 from tilecast.operators import encode, layout, markup, rows, specs as specs_ops
 from tilecast.operators.catalog import clean_catalog
 from tilecast.operators.palette import palette_problems, palette_sizes, resolved_palettes
@@ -68,10 +69,15 @@ class ChartPipeline:
             return self._restrict(self._clean)
         return rows.clean_rows(self.landed)
 
+    @cached_property
+    def stats(self) -> DataFrame:
+        """One row per (chart, value) of the clean rows: first_id, n_rows (materialized once)."""
+        return materialize(encode.value_stats(self.clean))
+
     @cached_property
     def chart_counts(self) -> DataFrame:
-        """chart_id, n_rows for every chart with clean rows."""
-        return self.clean.groupBy("chart_id").agg(F.count(F.lit(1)).alias("n_rows"))
+        """chart_id, n_rows for every chart with clean rows, summed from the per-value table."""
+        return self.stats.groupBy("chart_id").agg(F.sum("n_rows").cast("long").alias("n_rows"))
 
     @cached_property
     def specs(self) -> DataFrame:
@@ -83,7 +89,7 @@ class ChartPipeline:
 
     @cached_property
     def palettes(self) -> DataFrame:
-        return resolved_palettes(self.specs, self.tables.color_sets, self.tables.colors)
+        return materialize(resolved_palettes(self.specs, self.tables.color_sets, self.tables.colors))
 
     @cached_property
     def palette_problems(self) -> DataFrame:
@@ -95,16 +101,18 @@ class ChartPipeline:
         settings = self.specs.select("chart_id", "mode", "size", "per_col", "others_label").join(
             palette_sizes(self.palettes), "chart_id"
         )
-        return layout.canvas_of(self.chart_counts.join(settings, "chart_id")).join(settings, "chart_id")
+        return materialize(
+            layout.canvas_of(self.chart_counts.join(settings, "chart_id")).join(settings, "chart_id")
+        )
 
     @cached_property
     def values(self) -> DataFrame:
         """The colored value table: one row per (chart, value) of drawn charts."""
-        stats = encode.value_stats(self.clean)
+        stats = self.stats
         settings = self.drawn.select(
             "chart_id", "mode", "others_label", "n_slots", "others_color", "size", "per_col"
         )
-        return encode.colored_values(stats, settings, self.palettes, self.mode)
+        return materialize(encode.colored_values(stats, settings, self.palettes, self.mode))
 
     @cached_property
     def colored(self) -> DataFrame:

@@ -476,3 +476,306 @@ where chart_id in (
 AS_OF_DOCUMENTS_SQL = DOCUMENTS_SQL.replace(
     "from chart_rows\n", "from chart_rows where loaded_at <= timestamptz '2026-05-01 00:00:00+00'\n", 1
 )
+
+# --- reports ---------------------------------------------------------------------------------
+
+CHART_SUMMARY_SQL = f"""
+with {_CLEAN},
+{_SPECS},
+ids as (select chart_id from chart_rows union select chart_id from chart_specs),
+landed_stats as (
+    select chart_id, count(*) as n_raw, min(loaded_at) as first_at, max(loaded_at) as last_at
+    from chart_rows group by chart_id
+),
+clean_stats as (
+    select chart_id, count(*) as n_clean, count(distinct coalesce(value, chr(0) || 'null')) as n_values,
+           count(*) filter (where value is null) as n_null
+    from clean group by chart_id
+)
+select i.chart_id,
+       i.chart_id in (select chart_id from chart_specs) as has_spec,
+       i.chart_id in (select chart_id from valid) as valid_spec,
+       coalesce(l.n_raw, 0)::bigint as n_raw_rows, coalesce(c.n_clean, 0)::bigint as n_clean_rows,
+       coalesce(c.n_values, 0)::bigint as n_values, coalesce(c.n_null, 0)::bigint as n_null_values,
+       l.first_at as first_loaded_at, l.last_at as last_loaded_at
+from ids i left join landed_stats l on i.chart_id = l.chart_id left join clean_stats c on i.chart_id = c.chart_id
+"""
+
+_VALUE_TABLE = f"""
+    {_COLORED},
+    value_table as (
+        select chart_id, value, any_value(slot) as slot, any_value(color) as color,
+               bool_or(is_other) as is_other, any_value(fill) as fill, count(*) as n_rows
+        from colored group by chart_id, value
+    )
+"""
+
+OVERFLOW_REPORT_SQL = f"""
+with {_VALUE_TABLE}
+select v.chart_id, sum(v.n_rows)::bigint as n_rows, count(*)::bigint as n_values, any_value(d.n_slots)::bigint as n_slots,
+       count(*) filter (where v.color is not null)::bigint as n_colored_values,
+       coalesce(sum(v.n_rows) filter (where v.is_other), 0)::bigint as n_other_rows,
+       coalesce(sum(v.n_rows) filter (where v.is_other), 0) / sum(v.n_rows) as other_share
+from value_table v join drawn d on v.chart_id = d.chart_id
+group by v.chart_id
+"""
+
+PALETTE_USAGE_SQL = f"""
+with {_VALUE_TABLE},
+per_chart as (
+    select chart_id, sum(n_rows) as n_rows, sum(n_rows) filter (where not is_other) as n_colored
+    from value_table group by chart_id
+),
+users as (
+    select c.color_set_id, v.chart_id from valid v join catalog c on v.set_name = c.color_set_name
+    where v.source = 'table'
+)
+select c.color_set_id, c.color_set_name, count(u.chart_id)::bigint as n_charts,
+       coalesce(sum(p.n_rows), 0)::bigint as n_rows, coalesce(sum(p.n_colored), 0)::bigint as n_colored_rows
+from catalog c left join users u on c.color_set_id = u.color_set_id left join per_chart p on u.chart_id = p.chart_id
+group by c.color_set_id, c.color_set_name
+"""
+
+MODE_COMPARISON_SQL = f"""
+with {_colored("'first'")},
+first_slots as (select distinct chart_id, value, slot from colored where slot is not null),
+freq as (
+    select chart_id, value, dense_rank() over (partition by chart_id order by n desc, value asc nulls last) as rank
+    from (select c.chart_id, c.value, count(*) as n from clean c join drawn d on c.chart_id = d.chart_id
+          group by c.chart_id, c.value)
+),
+freq_slots as (
+    select f.chart_id, f.value, p.slot from freq f join palettes p on p.chart_id = f.chart_id and p.slot = f.rank
+)
+select coalesce(a.chart_id, b.chart_id) as chart_id, case when a.chart_id is not null then a.value else b.value end as value,
+       a.slot as slot_first, b.slot as slot_frequent
+from first_slots a full join freq_slots b on a.chart_id = b.chart_id and a.value is not distinct from b.value
+where a.slot is distinct from b.slot
+"""
+
+COVERAGE_SQL = f"""
+with {_CLEAN},
+counts as (select chart_id, value, count(*) as n from clean group by chart_id, value),
+ranked as (
+    select *, row_number() over (partition by chart_id order by n desc, value asc nulls last) as rank,
+           sum(n) over (partition by chart_id order by n desc, value asc nulls last
+                        rows between unbounded preceding and current row) as covered,
+           sum(n) over (partition by chart_id) as total, count(*) over (partition by chart_id) as n_values
+    from counts
+)
+select chart_id, any_value(total)::bigint as n_rows, any_value(n_values)::bigint as n_values,
+       min(rank)::bigint as k_needed, arg_min(covered, rank) / any_value(total) as covered_share
+from ranked where covered >= 0.9 * total
+group by chart_id
+"""
+
+GLOBAL_COLORS_SQL = f"""
+with {_CLEAN},
+{_CATALOG},
+largest as (select colors from catalog order by len(colors) desc, color_set_id asc limit 1),
+slots as (select unnest(range(1, len(colors) + 1)) as slot, unnest(colors) as color from largest),
+per_value as (select value, count(*) as n_rows, count(distinct chart_id) as n_charts from clean group by value),
+ranked as (select *, dense_rank() over (order by n_rows desc, value asc nulls last) as rank from per_value)
+select r.value, r.n_rows::bigint as n_rows, r.n_charts::bigint as n_charts, r.rank::bigint as rank, s.color
+from ranked r left join slots s on s.slot = r.rank
+"""
+
+COLOR_CONFLICTS_SQL = f"""
+with {_VALUE_TABLE}
+select value, count(*)::bigint as n_charts, count(distinct fill)::bigint as n_fills
+from value_table where value is not null group by value having count(distinct fill) >= 2
+"""
+
+UNSAFE_URLS_SQL = f"""
+with {_CLEAN},
+kinds as (
+    select chart_id, url,
+           case when url is null then null
+                when lower(url) like 'http://%' or lower(url) like 'https://%' then 'absolute'
+                when url like '/%' and url not like '//%' then 'relative' else 'unsafe' end as kind
+    from clean
+)
+select chart_id, count(url)::bigint as n_url, count(*) filter (where kind = 'absolute')::bigint as n_absolute,
+       count(*) filter (where kind = 'relative')::bigint as n_relative,
+       count(*) filter (where kind = 'unsafe')::bigint as n_unsafe
+from kinds group by chart_id
+"""
+
+MARKUP_HAZARDS_SQL = f"""
+with {_CLEAN},
+{_SPECS},
+charts as (select chart_id from clean union select chart_id from valid),
+hazards as (
+    select chart_id, count(*) as n_rows, count(distinct value) as n_values from clean
+    where regexp_matches(value, '[&<>"'']') group by chart_id
+)
+select c.chart_id, coalesce(h.n_rows, 0)::bigint as n_rows, coalesce(h.n_values, 0)::bigint as n_values,
+       regexp_matches(v.others_label, '[&<>"'']') as label_hazard,
+       case when v.chart_id is null then null
+            else coalesce(regexp_matches(v.empty_message, '[&<>"'']'), false) end as message_hazard
+from charts c left join hazards h on c.chart_id = h.chart_id left join valid v on c.chart_id = v.chart_id
+"""
+
+_CANVAS_CELLS = f"""
+    {_CLEAN},
+    {_SPECS},
+    canvas as (
+        select c.chart_id, count(*) as n_rows, any_value(v.size) as size, any_value(v.per_col) as per_col,
+               ceil(count(*) / any_value(v.per_col)) * (any_value(v.size) + 2) + 2 as width,
+               (any_value(v.per_col) + 2) * any_value(v.size) + 24 as height
+        from clean c join valid v on c.chart_id = v.chart_id group by c.chart_id
+    ),
+    placed as (
+        select c.chart_id, c.id, k.size, k.per_col, k.width, k.height,
+               ((c.id - 1) - ((c.id - 1) % k.per_col + k.per_col) % k.per_col) // k.per_col * (k.size + 2) + 2 as x,
+               (c.id - 1) % k.per_col * (k.size + 2) + 24 as y
+        from clean c join canvas k on c.chart_id = k.chart_id
+    ),
+    off as (
+        select *, x < 0 or y < 0 or x + size > width or y + size > height as off_canvas from placed
+    )
+"""
+
+CLIPPED_CHARTS_SQL = f"""
+with {_CANVAS_CELLS}
+select chart_id, any_value(size)::bigint as size, any_value(per_col)::bigint as per_col,
+       any_value(height)::bigint as height,
+       ((any_value(per_col) - 1) * (any_value(size) + 2) + 24 + any_value(size))::bigint as bottom,
+       (any_value(per_col) - 1) * (any_value(size) + 2) + 24 + any_value(size) > any_value(height) as clipped,
+       count(*) filter (where off_canvas)::bigint as n_off_canvas
+from off group by chart_id
+"""
+
+OFF_CANVAS_CELLS_SQL = f"""
+with {_CANVAS_CELLS}
+select chart_id, id, x::bigint as x, y::bigint as y, width::bigint as width, height::bigint as height
+from off where off_canvas
+"""
+
+ID_GAPS_SQL = f"""
+with {_CLEAN},
+points as (select chart_id, id from clean where id >= 1 union all select distinct chart_id, 0 from clean where id >= 1),
+nexts as (select chart_id, id, lead(id) over (partition by chart_id order by id) as nxt from points)
+select chart_id, id + 1 as gap_start, nxt - 1 as gap_end, nxt - id - 1 as gap_len
+from nexts where nxt > id + 1
+"""
+
+DENSE_IDS_SQL = f"""
+with {_CLEAN}
+select chart_id, id as old_id, row_number() over (partition by chart_id order by id)::bigint as new_id from clean
+"""
+
+ORPHAN_ROWS_SQL = """
+select chart_id, count(*)::bigint as n_rows, min(loaded_at) as first_loaded_at, max(loaded_at) as last_loaded_at
+from chart_rows where chart_id not in (select chart_id from chart_specs) group by chart_id
+"""
+
+DUPLICATE_IDS_SQL = """
+select chart_id, id, count(*)::bigint as n_rows,
+       count(distinct (coalesce(nullif(value, ''), chr(0)), coalesce(nullif(url, ''), chr(0))))::bigint as n_versions,
+       min(loaded_at) as first_loaded_at, max(loaded_at) as last_loaded_at
+from chart_rows where id is not null group by chart_id, id having count(*) >= 2
+"""
+
+LATE_ROWS_SQL = """
+with r as (select chart_id, id, loaded_at from chart_rows where id is not null),
+per_id as (select chart_id, id, min(loaded_at) as min_at from r group by chart_id, id),
+thresholds as (
+    select chart_id, id,
+           min(min_at) over (partition by chart_id order by id desc rows between unbounded preceding and 1 preceding)
+               as later_min
+    from per_id
+)
+select r.chart_id, count(*)::bigint as n_rows,
+       count(*) filter (where r.loaded_at > t.later_min)::bigint as n_late, max(r.loaded_at) as last_loaded_at
+from r join thresholds t on r.chart_id = t.chart_id and r.id = t.id group by r.chart_id
+"""
+
+BATCH_REPORT_SQL = """
+with firsts as (select chart_id, id, min(loaded_at) as first_at from chart_rows where id is not null group by 1, 2)
+select r.batch_id, count(*)::bigint as n_rows, count(distinct r.chart_id)::bigint as n_charts,
+       count(*) filter (where r.id is null)::bigint as n_null_id,
+       count(*) filter (where r.loaded_at > f.first_at)::bigint as n_repeat_keys,
+       min(r.loaded_at) as min_loaded_at, max(r.loaded_at) as max_loaded_at
+from chart_rows r left join firsts f on r.chart_id = f.chart_id and r.id = f.id
+group by r.batch_id
+"""
+
+LONG_VALUES_SQL = f"""
+with {_CLEAN}
+select chart_id, id, 'value' as field, length(value)::bigint as n_chars from clean where length(value) > 4000
+union all
+select chart_id, id, 'url', length(url)::bigint from clean where length(url) > 4000
+"""
+
+INVALID_SPECS_SQL = f"""
+with {_CLEAN},
+{_SPECS},
+names as (select color_set_name, count(*) as n from color_sets group by 1)
+select chart_id, 'bad_size' as reason from typed where size is null
+union all select chart_id, 'bad_per_col' from typed where per_col is null
+union all select chart_id, 'long_color_token' from typed where source = 'list' and long_token
+union all
+select t.chart_id, case when coalesce(n.n, 0) = 0 then 'unknown_set' else 'ambiguous_set' end
+from typed t left join names n on t.set_name = n.color_set_name
+where t.source = 'table' and coalesce(n.n, 0) <> 1 and t.chart_id in (select chart_id from clean)
+"""
+
+SIZE_HISTOGRAM_SQL = f"""
+with {_CLEAN},
+sizes as (select chart_id, count(*) as n from clean group by chart_id),
+guessed as (select n, floor(log2(n))::bigint as g from sizes),
+bucketed as (
+    select n, case when (1::bigint << (g + 1)) <= n then g + 1 when (1::bigint << g) > n then g - 1 else g end as bucket
+    from guessed
+)
+select bucket::bigint as bucket, (1::bigint << bucket)::bigint as lower, count(*)::bigint as n_charts,
+       sum(n)::bigint as n_rows, max(n)::bigint as max_rows
+from bucketed group by bucket
+"""
+
+BAD_PALETTE_COLORS_SQL = f"""
+with {_PALETTES}
+select chart_id, slot, color from palettes
+where slot is not null and (color is null or not regexp_full_match(color, '#[0-9A-Fa-f]{{6}}'))
+union all
+select chart_id, null::bigint, max(others_color) from palettes group by chart_id
+having max(others_color) is null or not regexp_full_match(max(others_color), '#[0-9A-Fa-f]{{6}}')
+"""
+
+LEGEND_CHURN_SQL = (
+    "with before_rows as (\n"
+    + TOP_VALUES_SQL.replace("from chart_rows\n", "from chart_rows where loaded_at <= timestamptz '2026-05-01 00:00:00+00'\n", 1)
+    + "), after_rows as (\n"
+    + TOP_VALUES_SQL.replace("from chart_rows\n", "from chart_rows where loaded_at <= timestamptz '2026-06-01 00:00:00+00'\n", 1)
+    + """)
+select coalesce(b.chart_id, a.chart_id) as chart_id, case when b.chart_id is not null then b.value else a.value end as value,
+       b.slot as slot_before, a.slot as slot_after
+from before_rows b full join after_rows a on b.chart_id = a.chart_id and b.value is not distinct from a.value
+where b.slot is distinct from a.slot
+"""
+)
+
+# --- streaming results (the final state equals the batch definitions) ------------------------
+
+STREAM_VALUE_COUNTS_SQL = f"""
+with {_CLEAN}
+select chart_id, value, count(*)::bigint as n_rows, min(id) as first_id from clean group by chart_id, value
+"""
+
+STREAM_COLORED_ROWS_SQL = f"""
+with {_COLORED}
+select chart_id, id, value, slot, color, is_other, label, fill from colored
+"""
+
+STREAM_FRESHNESS_SQL = f"""
+with {_CLEAN},
+landed_stats as (
+    select chart_id, count(*) as n_landed, max(batch_id) as last_batch_id, max(loaded_at) as last_loaded_at
+    from chart_rows group by chart_id
+),
+clean_stats as (select chart_id, count(*) as n_clean from clean group by chart_id)
+select l.chart_id, l.n_landed::bigint as n_landed, coalesce(c.n_clean, 0)::bigint as n_clean,
+       l.last_batch_id, l.last_loaded_at
+from landed_stats l left join clean_stats c on l.chart_id = c.chart_id
+"""

@@ -5,6 +5,8 @@ Each constant states, over the raw tables registered under their own names
 written independently of the Spark plans (row-level windows instead of the
 aggregate-and-join-back form, ``string_agg`` instead of fragment arrays) so
 that comparing the two checks the plans. They are used by the test suite.
+Timestamps are returned as plain UTC timestamps, as Spark returns them in a
+UTC session.
 """
 
 # --- shared building blocks ----------------------------------------------------------------
@@ -149,7 +151,10 @@ def _colored(mode: str = "mode", rows: str = "clean") -> str:
 
 _COLORED = _colored()
 
-CLEAN_ROWS_SQL = f"with {_CLEAN} select * from clean"
+CLEAN_ROWS_SQL = f"""
+with {_CLEAN}
+select chart_id, id, value, url, batch_id, loaded_at::timestamp as loaded_at from clean
+"""
 
 VALID_SPECS_SQL = f"with {_SPECS} select * from valid"
 
@@ -497,7 +502,7 @@ select i.chart_id,
        i.chart_id in (select chart_id from valid) as valid_spec,
        coalesce(l.n_raw, 0)::bigint as n_raw_rows, coalesce(c.n_clean, 0)::bigint as n_clean_rows,
        coalesce(c.n_values, 0)::bigint as n_values, coalesce(c.n_null, 0)::bigint as n_null_values,
-       l.first_at as first_loaded_at, l.last_at as last_loaded_at
+       l.first_at::timestamp as first_loaded_at, l.last_at::timestamp as last_loaded_at
 from ids i left join landed_stats l on i.chart_id = l.chart_id left join clean_stats c on i.chart_id = c.chart_id
 """
 
@@ -666,14 +671,15 @@ select chart_id, id as old_id, row_number() over (partition by chart_id order by
 """
 
 ORPHAN_ROWS_SQL = """
-select chart_id, count(*)::bigint as n_rows, min(loaded_at) as first_loaded_at, max(loaded_at) as last_loaded_at
+select chart_id, count(*)::bigint as n_rows, min(loaded_at)::timestamp as first_loaded_at,
+       max(loaded_at)::timestamp as last_loaded_at
 from chart_rows where chart_id not in (select chart_id from chart_specs) group by chart_id
 """
 
 DUPLICATE_IDS_SQL = """
 select chart_id, id, count(*)::bigint as n_rows,
        count(distinct (coalesce(nullif(value, ''), chr(0)), coalesce(nullif(url, ''), chr(0))))::bigint as n_versions,
-       min(loaded_at) as first_loaded_at, max(loaded_at) as last_loaded_at
+       min(loaded_at)::timestamp as first_loaded_at, max(loaded_at)::timestamp as last_loaded_at
 from chart_rows where id is not null group by chart_id, id having count(*) >= 2
 """
 
@@ -687,7 +693,7 @@ thresholds as (
     from per_id
 )
 select r.chart_id, count(*)::bigint as n_rows,
-       count(*) filter (where r.loaded_at > t.later_min)::bigint as n_late, max(r.loaded_at) as last_loaded_at
+       count(*) filter (where r.loaded_at > t.later_min)::bigint as n_late, max(r.loaded_at)::timestamp as last_loaded_at
 from r join thresholds t on r.chart_id = t.chart_id and r.id = t.id group by r.chart_id
 """
 
@@ -696,7 +702,7 @@ with firsts as (select chart_id, id, min(loaded_at) as first_at from chart_rows
 select r.batch_id, count(*)::bigint as n_rows, count(distinct r.chart_id)::bigint as n_charts,
        count(*) filter (where r.id is null)::bigint as n_null_id,
        count(*) filter (where r.loaded_at > f.first_at)::bigint as n_repeat_keys,
-       min(r.loaded_at) as min_loaded_at, max(r.loaded_at) as max_loaded_at
+       min(r.loaded_at)::timestamp as min_loaded_at, max(r.loaded_at)::timestamp as max_loaded_at
 from chart_rows r left join firsts f on r.chart_id = f.chart_id and r.id = f.id
 group by r.batch_id
 """
@@ -776,6 +782,6 @@ landed_stats as (
 ),
 clean_stats as (select chart_id, count(*) as n_clean from clean group by chart_id)
 select l.chart_id, l.n_landed::bigint as n_landed, coalesce(c.n_clean, 0)::bigint as n_clean,
-       l.last_batch_id, l.last_loaded_at
+       l.last_batch_id, l.last_loaded_at::timestamp as last_loaded_at
 from landed_stats l left join clean_stats c on l.chart_id = c.chart_id
 """

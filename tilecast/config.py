@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -43,11 +44,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and read it back from there.
+    """Write ``df`` once as Parquet into the shared checkpoint folder and read it back from there.
 
-    Used for compact intermediate tables that several later steps read, so they
-    are computed once, their lineage is cut, and a lost executor cannot make two
-    readers see different rows.
+    Used for compact intermediate tables that several later steps read: they are
+    computed once, their lineage is cut, a lost executor cannot make two readers
+    see different rows, and Spark plans later joins with the true file size
+    (a checkpointed RDD would carry inherited, often absurd, size estimates).
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)

@@ -51,6 +51,7 @@ class ChartPipeline:
         self.cutoff = cutoff
         self.charts = charts
         self._clean = clean
+        self._rows_needed = False
 
     def _restrict(self, df: DataFrame) -> DataFrame:
         return df if self.charts is None else df.join(self.charts, "chart_id", "left_semi")
@@ -69,10 +70,21 @@ class ChartPipeline:
             return self._restrict(self._clean)
         return rows.clean_rows(self.landed)
 
+    @cached_property
+    def clean_table(self) -> DataFrame:
+        """The clean rows written once, for the steps that read them more than once."""
+        return materialize(self.clean.select("chart_id", "id", "value", "url"))
+
     @cached_property
     def stats(self) -> DataFrame:
-        """One row per (chart, value) of the clean rows: first_id, n_rows (materialized once)."""
-        return materialize(encode.value_stats(self.clean))
+        """One row per (chart, value) of the clean rows: first_id, n_rows (materialized once).
+
+        When row-level outputs were asked for first, the clean rows are written
+        once and both this table and the row join read them; otherwise they are
+        aggregated straight into this table and never written.
+        """
+        source = self.clean_table if self._rows_needed else self.clean
+        return materialize(encode.value_stats(source))
 
     @cached_property
     def chart_counts(self) -> DataFrame:
@@ -117,8 +129,9 @@ class ChartPipeline:
     @cached_property
     def colored(self) -> DataFrame:
         """Every clean row of a drawn chart with its rank, slot, color, label, fill and chart settings."""
+        self._rows_needed = True
         return encode._join_back(
-            self.clean.select("chart_id", "id", "value", "url"),
+            self.clean_table,
             self.values,
             ["rank", "slot", "color", "is_other", "label", "fill", "size", "per_col"],
         )

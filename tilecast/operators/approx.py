@@ -66,7 +66,9 @@ def approx_top_values(clean: DataFrame, phi: float = 0.01, seed: int = 17) -> Da
     sizes = clean.groupBy("chart_id").agg(F.count(F.lit(1)).alias("_n"))
     rate = F.least(F.lit(1.0), F.lit(float(HEAVY_HITTER_SAMPLES)) / (F.lit(phi) * F.col("_n")))
     rated = sizes.select("chart_id", "_n", rate.alias("_rate"))
-    sampled = clean.select("chart_id", "value").join(rated, "chart_id").where(F.rand(seed) < F.col("_rate"))
+    # a seeded hash of the position, scaled to [0, 1): the same rows are drawn on any retry
+    draw = (F.xxhash64(F.lit(seed), F.col("chart_id"), F.col("id")).cast("double") + F.lit(2.0**63)) / F.lit(2.0**64)
+    sampled = clean.select("chart_id", "id", "value").join(rated, "chart_id").where(draw < F.col("_rate"))
     counted = sampled.groupBy("chart_id", "value").agg(
         F.count(F.lit(1)).alias("_k"), F.first("_rate").alias("_rate"), F.first("_n").alias("_n")
     )

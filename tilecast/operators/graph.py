@@ -5,7 +5,8 @@ Charts and values form a bipartite graph (an edge per distinct non-NULL
 label among its charts, a chart the smallest label among its values, starting
 from each chart's own id. Labels only decrease, so the loop ends when an
 iteration changes none; every iteration is two aggregations over the edges,
-combined map-side, and its labels are checkpointed to keep the plan short.
+combined map-side, and its labels are written to the shared checkpoint folder
+to keep the plan short.
 """
 
 from __future__ import annotations
@@ -13,25 +14,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilecast.config import ensure_checkpoint_dir
+from tilecast.config import materialize
 from tilecast.operators.encode import value_stats
 
 
 def chart_value_components(clean: DataFrame) -> DataFrame:
     """Per chart with clean rows: component_id (smallest chart id in its component) and component_size."""
-    spark = clean.sparkSession
-    ensure_checkpoint_dir(spark)
     stats = value_stats(clean)
     charts = stats.select("chart_id").distinct()
-    edges = stats.where(F.col("value").isNotNull()).select("chart_id", "value").checkpoint(eager=True)
-    labels = charts.select("chart_id", F.col("chart_id").alias("label")).checkpoint(eager=True)
+    edges = materialize(stats.where(F.col("value").isNotNull()).select("chart_id", "value"))
+    labels = materialize(charts.select("chart_id", F.col("chart_id").alias("label")))
     while True:
         value_labels = edges.join(labels, "chart_id").groupBy("value").agg(F.min("label").alias("vlabel"))
         proposed = edges.join(value_labels, "value").groupBy("chart_id").agg(F.min("vlabel").alias("_new"))
         updated = labels.join(proposed, "chart_id", "left").select(
             "chart_id", F.least(F.col("label"), F.coalesce(F.col("_new"), F.col("label"))).alias("label"),
             (F.col("_new") < F.col("label")).alias("_changed"),
-        ).checkpoint(eager=True)
+        )
+        updated = materialize(updated)
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.select("chart_id", "label")
         if changed == 0:

@@ -175,3 +175,20 @@ def test_versions_and_quarantine(spark):
     assert got == [(1, "a", None, 1), (2, "b", None, 2), (4, "x", None, 3)]
     reasons = sorted((r.id or 0, r.reason) for r in quarantined_rows(t.chart_rows).collect())
     assert reasons == [(0, "null_id"), (3, "conflicting_version"), (3, "conflicting_version")]
+
+
+def test_raw_style_rules(spark):
+    # Made-up values that break raw class names: a color token and a space.
+    rows = [(7, 1, "a#COLOR#", None), (7, 2, "b c", None), (7, 3, "a#COLOR#", None), (7, 4, "z", None)]
+    t = make_tables(spark, rows, [spec(7, color_list="#ff0000,#00ff00", others_label="Rest")])
+    p = ChartPipeline(t)
+    raw = sorted((r.slot or 0, r.markup) for r in p.style_rules(safe=False).collect())
+    assert raw == [
+        (0, '<style type="text/css"><![CDATA[ .Rest_7 { fill: #000000; } ]]></style>'),
+        (1, '<style type="text/css"><![CDATA[ .a#ff0000_7 { fill: #ff0000; } ]]></style>'),
+        (2, '<style type="text/css"><![CDATA[ .b c_7 { fill: #00ff00; } ]]></style>'),
+    ]
+    safe = sorted((r.slot or 0, r.markup) for r in p.style_rules().collect())
+    assert [m for _, m in safe][1] == '<style type="text/css"><![CDATA[ .c1_7 { fill: #ff0000; } ]]></style>'
+    legend = sorted((r.slot or 0, r.markup) for r in p.legend_markup(safe=False).collect())
+    assert legend[0][1].endswith('vertical-align: middle;">Rest</p></div>')

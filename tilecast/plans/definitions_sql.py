@@ -785,3 +785,5 @@ select l.chart_id, l.n_landed::bigint as n_landed, coalesce(c.n_clean, 0)::bigin
        l.last_batch_id, l.last_loaded_at::timestamp as last_loaded_at
 from landed_stats l left join clean_stats c on l.chart_id = c.chart_id
 """
+
+WRITTEN_DOCUMENTS_SQL = f"with {_FRAGMENTS} select chart_id, coalesce(html, '') as html from documents"

@@ -7,10 +7,13 @@ Parameters of the parameterised jobs default to the values documented on each.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilecast.config import ensure_checkpoint_dir
+
 from tilecast.operators import catalog as catalog_ops
 from tilecast.operators import approx, encode, graph, layout, palette, profile, quality, rows
 from tilecast.operators import specs as specs_ops
@@ -356,3 +359,28 @@ def chart_size_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sampled_preview_rows(spark: SparkSession, base_dir: str, m: int = 200, seed: int = 7) -> DataFrame:
     return approx.sampled_preview_rows(_pipeline(spark, base_dir).clean, m, seed)
+
+
+# --- whole charts and the file sink ----------------------------------------------------
+
+def chart_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole pipeline: one document per valid chart (the empty message for charts without rows)."""
+    return _pipeline(spark, base_dir).documents()
+
+
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Documents written by ``write_documents``: chart_id, html (a NULL document reads back as '')."""
+    files = spark.read.text(path, wholetext=True)
+    return files.select(
+        F.col("chart_id").cast("long").alias("chart_id"),
+        F.regexp_replace(F.col("value"), "\\n$", "").alias("html"),
+    )
+
+
+def write_charts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Render every chart, write one file per chart into a new folder, and read the folder back."""
+    from tilecast.plans.jobs import write_documents
+
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/documents-{uuid.uuid4().hex}"
+    write_documents(chart_documents(spark, base_dir), folder)
+    return read_documents(spark, folder)

@@ -50,3 +50,20 @@ def test_incremental_records_watermark(spark, data_dir):
     assert second.count() == 0
     full = ChartPipeline(ChartTables.load(spark, src)).documents()
     assert first.exceptAll(full).count() == 0
+
+
+def test_document_parts_concatenate_to_documents(spark, data_dir):
+    src = os.path.join(data_dir, "sf0.001")
+    out = tempfile.mkdtemp(prefix="tilecast-parts-")
+    p = ChartPipeline(ChartTables.load(spark, src))
+    jobs.write_document_parts(p.fragments(), out, num_partitions=40)
+    docs = {r.chart_id: r.html for r in p.documents().collect() if r.html and r.html.startswith("<div")}
+    biggest = max(docs, key=lambda c: len(docs[c]))
+    folder = f"{out}/chart_id={biggest}"
+    parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+    assert len(parts) > 1
+    text = "".join(open(f"{folder}/{f}").read() for f in parts)
+    assert text.rstrip("\n") == docs[biggest]
+    for chart, html in docs.items():
+        files = sorted(f for f in os.listdir(f"{out}/chart_id={chart}") if f.startswith("part-"))
+        assert "".join(open(f"{out}/chart_id={chart}/{f}").read() for f in files).rstrip("\n") == html

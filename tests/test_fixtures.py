@@ -192,3 +192,16 @@ def test_raw_style_rules(spark):
     assert [m for _, m in safe][1] == '<style type="text/css"><![CDATA[ .c1_7 { fill: #ff0000; } ]]></style>'
     legend = sorted((r.slot or 0, r.markup) for r in p.legend_markup(safe=False).collect())
     assert legend[0][1].endswith('vertical-align: middle;">Rest</p></div>')
+
+
+def test_source_query_binds_by_position(spark):
+    t = make_tables(spark, [(1, 1, "a", "", 1), (1, 2, "", "/u", 1)], [spec(1)])
+    t.register_views()
+    from tilecast.sources.query import scan_query
+
+    got = scan_query(spark, "select cast(id as string) as v, value as v, url as v, 1 as v from chart_rows")
+    assert got.columns == ["id", "value", "url"]
+    assert sorted(got.collect()) == [(1, "a", None), (2, None, "/u")]
+    bad = scan_query(spark, "select 'x1' as id, value, url from chart_rows")
+    with pytest.raises(Exception, match="not an integer"):
+        bad.collect()

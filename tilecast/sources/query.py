@@ -29,7 +29,8 @@ def bind_positional(df: DataFrame) -> DataFrame:
             f"source query must return {MIN_COLUMNS} to {MAX_COLUMNS} columns, got {n}"
         )
     fields = df.schema.fields
-    first = df[df.columns[0]]
+    df = df.toDF(*[f"_c{i}" for i in range(n)])
+    first = F.col("_c0")
     id_type = fields[0].dataType
     if isinstance(id_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         id_col = first.cast("long")
@@ -45,8 +46,8 @@ def bind_positional(df: DataFrame) -> DataFrame:
         )
     return df.select(
         id_col.alias("id"),
-        blank_to_null(df[df.columns[1]].cast("string")).alias("value"),
-        blank_to_null(df[df.columns[2]].cast("string")).alias("url"),
+        blank_to_null(F.col("_c1").cast("string")).alias("value"),
+        blank_to_null(F.col("_c2").cast("string")).alias("url"),
     )
 
 

@@ -168,3 +168,22 @@ def test_sampled_preview_is_uniform(spark):
             hits[r.id] += 1
     # each of 10 rows is chosen with probability 3/10: expect 60 of 200, allow wide binomial slack
     assert all(35 <= hits[i] <= 85 for i in range(1, 11))
+
+
+def test_component_legends_brute_force(odd, clean_list):
+    comps = {r.chart_id: r.component_id for r in graph.chart_value_components(odd.clean).collect()}
+    counts = collections.defaultdict(collections.Counter)
+    charts = collections.defaultdict(set)
+    for chart, _, value in clean_list:
+        counts[comps[chart]][value] += 1
+        charts[(comps[chart], value)].add(chart)
+    catalog = odd.catalog.collect()
+    palette = sorted(catalog, key=lambda r: (-r.n_colors, r.color_set_id))[0].colors
+    want = set()
+    for comp, c in counts.items():
+        order = sorted(c.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or ""))
+        for rank, (value, n) in enumerate(order, start=1):
+            color = palette[rank - 1] if rank <= len(palette) else None
+            want.add((comp, value, n, len(charts[(comp, value)]), rank, color))
+    got = {tuple(r) for r in graph.component_legends(odd.clean, odd.catalog).collect()}
+    assert got == want

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilecast.config import materialize
+from tilecast.functions.ranking import rank_within
 from tilecast.operators.encode import value_stats
 
 
@@ -40,3 +41,31 @@ def chart_value_components(clean: DataFrame) -> DataFrame:
     return labels.join(sizes, "label").select(
         "chart_id", F.col("label").alias("component_id"), "component_size"
     )
+
+
+def component_legends(clean: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One shared legend per group of charts linked through values.
+
+    Per component (see ``chart_value_components``), the values of all its
+    charts (NULL being one value) are ranked by total rows descending, then by
+    value with NULL last, and rank r gets the r-th color of the usable set with
+    the most colors (ties to the smallest set id); values ranked beyond the
+    palette get no color. Output: component_id, value, n_rows, n_charts, rank,
+    color. The ranking is range-partitioned, so a large component is not
+    ranked by one task.
+    """
+    components = chart_value_components(clean).select("chart_id", "component_id")
+    stats = value_stats(clean).join(components, "chart_id")
+    per_value = stats.groupBy("component_id", "value").agg(
+        F.sum("n_rows").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_charts")
+    )
+    ranked = rank_within(
+        per_value, ["component_id"], [F.col("n_rows").desc(), F.col("value").asc_nulls_last()]
+    )
+    largest = catalog.orderBy(F.col("n_colors").desc(), F.col("color_set_id").asc()).limit(1)
+    slots = largest.select(F.posexplode("colors").alias("_pos", "color")).select(
+        (F.col("_pos") + 1).cast("long").alias("_slot"), "color"
+    )
+    return ranked.join(slots, ranked["rank"] == slots["_slot"], "left").select(
+        "component_id", "value", "n_rows", "n_charts", "rank", "color"
+    )

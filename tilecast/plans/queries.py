@@ -331,6 +331,12 @@ def chart_value_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.chart_value_components(_pipeline(spark, base_dir).clean)
 
 
+def component_legends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One consistent legend per group of charts linked through shared values."""
+    p = _pipeline(spark, base_dir)
+    return graph.component_legends(p.clean, p.catalog)
+
+
 CHURN_BEFORE = dt.datetime(2026, 5, 1, tzinfo=UTC)
 CHURN_AFTER = dt.datetime(2026, 6, 1, tzinfo=UTC)
 

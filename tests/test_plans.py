@@ -31,3 +31,31 @@ def test_scan_reads_only_needed_columns(spark, base):
     plan = _plan(q.ingest_chart_rows(spark, base))
     assert "ReadSchema: struct<chart_id:bigint,id:bigint,value:string,url:string,batch_id:bigint,loaded_at:timestamp>" in plan
     assert "detail" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_value_ranking_has_no_chart_wide_window(spark, base):
+    from pyspark.sql import functions as F
+
+    from tilecast.operators.encode import ranked_values, value_stats
+    from tilecast.plans.pipeline import ChartPipeline
+    from tilecast.sources.tables import ChartTables
+
+    p = ChartPipeline(ChartTables.load(spark, base))
+    ranked = ranked_values(value_stats(p.clean), "frequent")
+    plan = _plan(ranked)
+    assert "Window [row_number()" not in plan and "dense_rank" not in plan
+    assert "Window [" not in plan or "_part" in plan.split("Window [", 1)[1].split("\n")[0]
+    assert ranked.where(F.col("rank") < 1).count() == 0
+
+
+def test_per_chart_limits_run_before_the_shuffle(spark, base):
+    for df in (q.sampled_preview_rows(spark, base), q.approx_distinct_values(spark, base)):
+        plan = _plan(df)
+        assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_rows_are_not_the_broadcast_side(spark, base):
+    plan = _plan(q.color_rows(spark, base))
+    if "BroadcastHashJoin" in plan:
+        line = [l for l in plan.split("\n") if "BroadcastHashJoin" in l][0]
+        assert "BuildRight" in line

@@ -205,3 +205,22 @@ def test_source_query_binds_by_position(spark):
     bad = scan_query(spark, "select 'x1' as id, value, url from chart_rows")
     with pytest.raises(Exception, match="not an integer"):
         bad.collect()
+
+
+def test_previews(spark):
+    from tilecast.plans.queries import preview_documents
+
+    small = [(1, i, v, None) for i, v in enumerate(F1_VALUES, start=1)]
+    big = [(2, i, "abcdefgh"[i % 8] if i % 3 else "a", None) for i in range(1, 301)]
+    t = make_tables(spark, small + big, [spec(1, square_size="10", per_col="2"), spec(2, rank_mode="2")])
+    p = ChartPipeline(t)
+    full = {r.chart_id: r.html for r in p.documents().collect()}
+    previews = {r.chart_id: r.html for r in preview_documents(p, m=50, seed=1).collect()}
+    assert previews[1] == full[1]
+    cells = [line for line in previews[2].split("\n") if line.startswith("<g>")]
+    assert len(cells) == 50
+    header = previews[2].split("\n")[0]
+    assert 'width="68"' in header  # ceil(50 / 20) * 22 + 2
+    legend_full = [line for line in full[2].split("\n") if "<p style" in line]
+    legend_preview = [line for line in previews[2].split("\n") if "<p style" in line]
+    assert legend_full == legend_preview

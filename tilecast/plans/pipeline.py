@@ -43,6 +43,7 @@ class ChartPipeline:
         cutoff=None,
         charts: DataFrame | None = None,
         clean: DataFrame | None = None,
+        cell_rows: DataFrame | None = None,
     ):
         if mode is not None and mode not in encode.MODES:
             raise ValueError(f"unknown mode {mode!r}; expected one of {encode.MODES}")
@@ -51,6 +52,7 @@ class ChartPipeline:
         self.cutoff = cutoff
         self.charts = charts
         self._clean = clean
+        self._cell_rows = cell_rows
         self._rows_needed = False
 
     def _restrict(self, df: DataFrame) -> DataFrame:
@@ -91,6 +93,14 @@ class ChartPipeline:
         """chart_id, n_rows for every chart with clean rows, summed from the per-value table."""
         return self.stats.groupBy("chart_id").agg(F.sum("n_rows").cast("long").alias("n_rows"))
 
+    @cached_property
+    def canvas_counts(self) -> DataFrame:
+        """chart_id, n_rows of the rows drawn as cells (the clean rows unless others are given)."""
+        if self._cell_rows is None:
+            return self.chart_counts
+        drawn_rows = self._cell_rows.join(self.chart_counts.select("chart_id"), "chart_id", "left_semi")
+        return drawn_rows.groupBy("chart_id").agg(F.count(F.lit(1)).alias("n_rows"))
+
     @cached_property
     def specs(self) -> DataFrame:
         return self._restrict(specs_ops.valid_specs(self.tables.chart_specs))
@@ -114,7 +124,7 @@ class ChartPipeline:
             palette_sizes(self.palettes), "chart_id"
         )
         return materialize(
-            layout.canvas_of(self.chart_counts.join(settings, "chart_id")).join(settings, "chart_id")
+            layout.canvas_of(self.canvas_counts.join(settings, "chart_id")).join(settings, "chart_id")
         )
 
     @cached_property
@@ -129,9 +139,13 @@ class ChartPipeline:
     @cached_property
     def colored(self) -> DataFrame:
         """Every clean row of a drawn chart with its rank, slot, color, label, fill and chart settings."""
-        self._rows_needed = True
+        if self._cell_rows is None:
+            self._rows_needed = True
+            cell_rows = self.clean_table
+        else:
+            cell_rows = self._cell_rows.select("chart_id", "id", "value", "url")
         return encode._join_back(
-            self.clean_table,
+            cell_rows,
             self.values,
             ["rank", "slot", "color", "is_other", "label", "fill", "size", "per_col"],
         )

@@ -17,6 +17,7 @@ from tilecast.config import ensure_checkpoint_dir
 from tilecast.operators import catalog as catalog_ops
 from tilecast.operators import approx, encode, graph, layout, palette, profile, quality, rows
 from tilecast.operators import specs as specs_ops
+from tilecast.functions.ranking import rank_within
 from tilecast.plans.pipeline import ChartPipeline
 from tilecast.sources.query import scan_query as run_source_query
 from tilecast.sources.tables import ChartTables
@@ -390,3 +391,25 @@ def write_charts(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/documents-{uuid.uuid4().hex}"
     write_documents(chart_documents(spark, base_dir), folder)
     return read_documents(spark, folder)
+
+
+def preview_documents(pipeline: ChartPipeline, m: int = 200, seed: int = 7) -> DataFrame:
+    """Documents drawn from a uniform sample of min(n, m) rows per chart, renumbered 1..m in id order.
+
+    Colors, styles and legend come from the ranking over all of the chart's
+    clean rows, so a preview shows each value in the color of the full chart.
+    """
+    sample = approx.sampled_preview_rows(pipeline.clean, m, seed)
+    renumbered = rank_within(sample, ["chart_id"], [F.col("id").asc()], name="_new_id").select(
+        "chart_id", F.col("_new_id").alias("id"), "value", "url"
+    )
+    preview = ChartPipeline(
+        pipeline.tables, mode=pipeline.mode, cutoff=pipeline.cutoff, charts=pipeline.charts,
+        clean=pipeline._clean, cell_rows=renumbered,
+    )
+    return preview.documents()
+
+
+def render_previews(spark: SparkSession, base_dir: str, m: int = 200, seed: int = 7) -> DataFrame:
+    """Quick preview documents of every chart from at most m sampled rows each."""
+    return preview_documents(_pipeline(spark, base_dir), m, seed)

@@ -66,8 +66,13 @@ def axis_ticks(rows: DataFrame, specs: DataFrame) -> DataFrame:
     return ticks_of(with_cells(joined))
 
 
+def tick_number(id_col, per_col):
+    """floor(id / per_col), the number printed at a tick."""
+    return _floor_div(id_col, per_col)
+
+
 def ticks_of(cells: DataFrame) -> DataFrame:
-    tick = _floor_div(F.col("id"), F.col("per_col"))
+    tick = tick_number(F.col("id"), F.col("per_col"))
     return cells.where(is_tick(F.col("id"), F.col("per_col"))).select(
         "chart_id",
         "id",

@@ -208,13 +208,26 @@ class ChartPipeline:
 
         styles = ordered(self.style_rules(safe), 2)
         legend = ordered(self.legend_markup(safe), 7)
-        cells = self.cell_markup(safe).select(
-            "chart_id", F.lit(4).cast("long").alias("section"), (F.col("id") * 2).alias("seq"), "markup"
+        c = F.col
+        cell = F.struct(
+            (c("id") * 2).alias("seq"),
+            markup.cell_markup_column(
+                c("chart_id"), c("value"), c("url"), c("x"), c("y"), c("size"),
+                c("slot"), c("is_other"), c("label"), safe,
+            ).alias("markup"),
         )
-        ticks = layout.ticks_of(self.cells).select(
-            "chart_id", F.lit(4).cast("long").alias("section"), (F.col("id") * 2 + 1).alias("seq"), "markup"
+        tick = F.when(
+            layout.is_tick(c("id"), c("per_col")),
+            F.struct(
+                (c("id") * 2 + 1).alias("seq"),
+                layout.tick_markup(c("x"), layout.tick_number(c("id"), c("per_col"))).alias("markup"),
+            ),
         )
-        return header.unionByName(styles).unionByName(fixed).unionByName(cells).unionByName(ticks).unionByName(legend)
+        # each row yields its cell and, every fifth column, its tick, in one pass over the rows
+        per_row = self.cells.select(
+            "chart_id", F.inline(F.filter(F.array(cell, tick), lambda f: f.isNotNull()))
+        ).select("chart_id", F.lit(4).cast("long").alias("section"), "seq", "markup")
+        return header.unionByName(styles).unionByName(fixed).unionByName(per_row).unionByName(legend)
 
     @cached_property
     def empty(self) -> DataFrame:

@@ -67,3 +67,13 @@ def test_document_parts_concatenate_to_documents(spark, data_dir):
     for chart, html in docs.items():
         files = sorted(f for f in os.listdir(f"{out}/chart_id={chart}") if f.startswith("part-"))
         assert "".join(open(f"{out}/chart_id={chart}/{f}").read() for f in files).rstrip("\n") == html
+
+
+def test_render_one_chart_job(spark, data_dir):
+    src = os.path.join(data_dir, "sf0.001")
+    out = tempfile.mkdtemp(prefix="tilecast-one-")
+    docs = jobs.render_one_chart_job(spark, src, out, 8999999999990099).collect()
+    assert len(docs) == 1
+    files = [f for f in os.listdir(f"{out}/documents/chart_id=8999999999990099") if f.startswith("part-")]
+    assert len(files) == 1
+    assert spark.read.parquet(f"{out}/left_out").count() == 0

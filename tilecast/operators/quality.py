@@ -91,8 +91,7 @@ def duplicate_ids(chart_rows: DataFrame) -> DataFrame:
     )
     return landed.groupBy("chart_id", "id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(F.xxhash64("_ver.v", "_ver.u", F.col("_ver.v").isNull(), F.col("_ver.u").isNull()))
-        .alias("n_versions"),
+        F.count_distinct("_ver").alias("n_versions"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
     ).where(F.col("n_rows") >= 2)
@@ -132,10 +131,11 @@ def late_rows(chart_rows: DataFrame) -> DataFrame:
 
 def batch_load_report(chart_rows: DataFrame) -> DataFrame:
     """Per batch: rows, charts, NULL ids, re-delivered positions, load time range."""
-    first_seen = chart_rows.where(F.col("id").isNotNull()).groupBy("chart_id", "id").agg(
-        F.min("loaded_at").alias("_first_at")
-    )
-    flagged = chart_rows.join(first_seen, ["chart_id", "id"], "left")
+    keyed = chart_rows.where(F.col("id").isNotNull())
+    first_seen = keyed.groupBy("chart_id", "id").agg(F.min("loaded_at").alias("_first_at"))
+    # rows without an id skip the join, so however many there are they never meet in one task
+    unkeyed = chart_rows.where(F.col("id").isNull()).withColumn("_first_at", F.lit(None).cast("timestamp"))
+    flagged = keyed.join(first_seen, ["chart_id", "id"]).unionByName(unkeyed)
     return flagged.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("chart_id").alias("n_charts"),

@@ -63,10 +63,13 @@ def _state_aggregates() -> list[Column]:
     ]
 
 
-def version_state(chart_rows: DataFrame) -> DataFrame:
-    """Per-position version state of landed rows with a non-NULL id (see module docstring)."""
+def version_state(chart_rows: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Per-position version state of landed rows with a non-NULL id (see module docstring).
+
+    ``by`` adds leading grouping columns, e.g. ``["batch_id"]`` for one state per batch.
+    """
     landed = _landed(chart_rows).where(F.col("id").isNotNull())
-    return landed.groupBy(*KEY).agg(*_state_aggregates())
+    return landed.groupBy(*(by or []), *KEY).agg(*_state_aggregates())
 
 
 def merge_states(*states: DataFrame) -> DataFrame:

@@ -26,6 +26,10 @@ from tilecast.operators.catalog import clean_catalog
 from tilecast.operators.palette import palette_problems, palette_sizes, resolved_palettes
 from tilecast.sources.tables import ChartTables
 
+# Fragments joined per block when assembling a document (cells have seq = 2 * id,
+# so a block covers about half as many rows).
+DOCUMENT_BLOCK = 8192
+
 
 class ChartPipeline:
     """All derived tables of one rendering run over ``tables``.
@@ -238,12 +242,21 @@ class ChartPipeline:
 
     def documents(self, safe: bool = True) -> DataFrame:
         """One document per valid chart: the drawing, or the empty message for a chart without rows."""
-        frags = self.fragments(safe)
-        drawn = frags.groupBy("chart_id").agg(
+        frags = self.fragments(safe).withColumn(
+            "_block", F.floor(F.col("seq") / F.lit(DOCUMENT_BLOCK)).cast("long")
+        )
+        # level 1: ordered blocks of at most DOCUMENT_BLOCK fragments, spread over tasks
+        blocks = frags.groupBy("chart_id", "section", "_block").agg(
+            F.array_join(
+                F.transform(F.array_sort(F.collect_list(F.struct("seq", "markup"))), lambda f: f["markup"]),
+                "\n",
+            ).alias("_text")
+        )
+        # level 2: a chart's few block texts, in order
+        drawn = blocks.groupBy("chart_id").agg(
             F.array_join(
                 F.transform(
-                    F.array_sort(F.collect_list(F.struct("section", "seq", "markup"))),
-                    lambda f: f["markup"],
+                    F.array_sort(F.collect_list(F.struct("section", "_block", "_text"))), lambda b: b["_text"]
                 ),
                 "\n",
             ).alias("html")

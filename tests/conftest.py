@@ -4,16 +4,11 @@ import os
 import pytest
 
 from tilecast.config import local_session
+from tilecast.operators.catalog import DEFAULT_COLORS
 from tilecast.sources.tables import SCHEMAS, ChartTables
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
 
-# The default palette's 19 colors, in slot order.
-DEFAULT_COLORS = [
-    "#808080", "#dedede", "#00de00", "#0000de", "#dede00", "#de00de", "#00dede", "#a00000", "#00a000",
-    "#0000a0", "#808000", "#800080", "#008080", "#600000", "#006000", "#000060", "#606000", "#600060",
-    "#006060",
-]
 RGB = "#ff0000,#00ff00,#0000ff"
 
 

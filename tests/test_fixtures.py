@@ -224,3 +224,22 @@ def test_previews(spark):
     legend_full = [line for line in full[2].split("\n") if "<p style" in line]
     legend_preview = [line for line in previews[2].split("\n") if "<p style" in line]
     assert legend_full == legend_preview
+
+
+def test_render_source_with_declared_defaults(spark):
+    from tilecast.plans.chart import render_source
+
+    src = spark.createDataFrame(
+        [(i + 1, v, None, "extra") for i, v in enumerate(F1_VALUES)], "n long, label string, link string, x string"
+    )
+    doc = render_source(spark, src, color_list=RGB, square_size=10, per_col=2).collect()[0].html
+    rules = [line for line in doc.split("\n") if line.startswith("<style")]
+    assert len(rules) == 4 and ".c0_1 { fill: #000000; }" in rules[-1]
+    assert doc.split("\n")[-2].endswith(">Others</p></div>")
+    fallback = render_source(spark, src, color_list=RGB, others_label=None, per_col=None).collect()[0].html
+    assert fallback.split("\n")[-2].endswith(">Other values</p></div>")
+    assert 'height="464"' in fallback.split("\n")[0]  # (20 + 2) * 20 + 24
+    palette = render_source(spark, src, palette_source="2", set_name="default set").collect()[0].html
+    assert ".c1_1 { fill: #808080; }" in palette
+    empty = render_source(spark, src.where("n < 0"), empty_message="nothing").collect()
+    assert [r.html for r in empty] == ["nothing"]

@@ -86,3 +86,23 @@ def validate_catalog(color_sets: DataFrame, colors: DataFrame) -> DataFrame:
 
     counted = stacked(set_counts).unionByName(stacked(color_counts)).unionByName(stacked(orphans))
     return counted.groupBy("rule").agg(F.sum("violations").cast("long").alias("violations"))
+
+
+# The built-in palette: one set, 'default set', with fallback '#000000' and these
+# 19 colors in slot order. Set and color ids come from one sequence: the set is 1,
+# the colors 2 to 20.
+DEFAULT_SET_NAME = "default set"
+DEFAULT_OTHERS_COLOR = "#000000"
+DEFAULT_COLORS = [
+    "#808080", "#dedede", "#00de00", "#0000de", "#dede00", "#de00de", "#00dede", "#a00000", "#00a000", "#0000a0",
+    "#808000", "#800080", "#008080", "#600000", "#006000", "#000060", "#606000", "#600060", "#006060",
+]
+
+
+def default_catalog(spark):
+    """(color_sets, colors) DataFrames holding the built-in palette."""
+    from tilecast.sources.tables import COLOR_SETS_SCHEMA, COLORS_SCHEMA
+
+    sets = spark.createDataFrame([(1, DEFAULT_SET_NAME, DEFAULT_OTHERS_COLOR)], COLOR_SETS_SCHEMA)
+    colors = spark.createDataFrame([(i + 2, c, 1) for i, c in enumerate(DEFAULT_COLORS)], COLORS_SCHEMA)
+    return sets, colors

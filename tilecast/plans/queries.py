@@ -413,3 +413,12 @@ def preview_documents(pipeline: ChartPipeline, m: int = 200, seed: int = 7) -> D
 def render_previews(spark: SparkSession, base_dir: str, m: int = 200, seed: int = 7) -> DataFrame:
     """Quick preview documents of every chart from at most m sampled rows each."""
     return preview_documents(_pipeline(spark, base_dir), m, seed)
+
+
+def render_source(spark: SparkSession, base_dir: str, sql: str = DEFAULT_SOURCE_SQL) -> DataFrame:
+    """The largest chart's rows, selected by SQL, rendered with the declared default options
+    and the built-in palette, as a single chart."""
+    from tilecast.plans.chart import render_source as render
+
+    _tables(spark, base_dir).register_views()
+    return render(spark, sql)

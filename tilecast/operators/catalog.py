@@ -57,7 +57,7 @@ def clean_catalog(color_sets: DataFrame, colors: DataFrame) -> DataFrame:
 
 
 def validate_catalog(color_sets: DataFrame, colors: DataFrame) -> DataFrame:
-    """Count violations of the catalog's key, name, reference and color-format rules (one row per rule)."""
+    """Count violations of the catalog's key, name, foreign-key and color-format rules (one row per rule)."""
 
     def bad(c: str):
         return F.count_if(F.col(c).isNotNull() & ~F.col(c).rlike(HEX_COLOR_PATTERN))

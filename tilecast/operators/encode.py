@@ -35,7 +35,7 @@ def value_stats(clean: DataFrame) -> DataFrame:
     )
 
 
-def _join_back(clean: DataFrame, per_value: DataFrame, cols: list[str]) -> DataFrame:
+def join_back(clean: DataFrame, per_value: DataFrame, cols: list[str]) -> DataFrame:
     """Attach per-value columns to every row; NULL values match each other."""
     pv = per_value.select(
         F.col("chart_id").alias("_c"), F.col("value").alias("_v"), *[F.col(c) for c in cols]
@@ -48,13 +48,13 @@ def _join_back(clean: DataFrame, per_value: DataFrame, cols: list[str]) -> DataF
 
 def value_first_id(clean: DataFrame) -> DataFrame:
     """Each clean row with the lowest id of its value in its chart."""
-    return _join_back(clean.select("chart_id", "id", "value"), value_stats(clean), ["first_id"])
+    return join_back(clean.select("chart_id", "id", "value"), value_stats(clean), ["first_id"])
 
 
 def value_count(clean: DataFrame) -> DataFrame:
     """Each clean row with the number of rows of its value in its chart."""
     stats = value_stats(clean).withColumnRenamed("n_rows", "value_count")
-    return _join_back(clean.select("chart_id", "id", "value"), stats, ["value_count"])
+    return join_back(clean.select("chart_id", "id", "value"), stats, ["value_count"])
 
 
 def rank_key(mode_col):
@@ -125,7 +125,7 @@ COLORED_COLUMNS = ["chart_id", "id", "value", "rank", "slot", "color", "is_other
 def color_rows(clean: DataFrame, values: DataFrame) -> DataFrame:
     """Every clean row of a chart with a palette, with its value's rank, slot, color, label and fill."""
     rows = clean.select("chart_id", "id", "value", "url")
-    return _join_back(
+    return join_back(
         rows, values, ["rank", "slot", "color", "is_other", "label", "fill"]
     )
 

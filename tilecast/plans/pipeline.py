@@ -148,7 +148,7 @@ class ChartPipeline:
             cell_rows = self.clean_table
         else:
             cell_rows = self._cell_rows.select("chart_id", "id", "value", "url")
-        return encode._join_back(
+        return encode.join_back(
             cell_rows,
             self.values,
             ["rank", "slot", "color", "is_other", "label", "fill", "size", "per_col"],

@@ -32,11 +32,14 @@ def local_session(app_name: str = "tilecast", cores: str = "*", shuffle_partitio
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, setting a local one only if none is set.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is;
-    a local scratch folder is created only when the setting is absent, as in tests.
+    On a cluster ``spark.checkpoint.dir`` must name a folder that all executors share;
+    a local scratch folder is created only for a local master, as in tests.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if not current:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="tilecast-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, current)
     spark.sparkContext.setCheckpointDir(current)

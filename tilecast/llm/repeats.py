@@ -106,7 +106,7 @@ def repeated_windows(
     owners = materialize(owners.select("anchor", "run", "owner.*", "copies"))
     shared = owners.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants")).where("variants > 1")
     partly = resolve(owners.drop("copies").join(shared, "anchor"), texts)
-    verdicts = (
+    verdicts = materialize(  # so that the join with the runs can split a frequent run
         owners.join(partly, ["anchor", "run"], "left")
         .where((F.col("copies") > 1) | F.col("mask").isNotNull())
         .select("anchor", "run", F.struct("doc_id", "place").alias("owner"), F.coalesce("mask", F.lit(0)).alias("mask"))

@@ -104,7 +104,7 @@ def test_chart_value_components_union_find(odd, clean_list):
     for chart in {c for c, _, _ in clean_list}:
         members[find(("c", chart))].append(chart)
     want = {c: (min(m), len(m)) for m in members.values() for c in m}
-    got = {r.chart_id: (r.component_id, r.component_size) for r in graph.chart_value_components(odd.clean).collect()}
+    got = {r.chart_id: (r.component_id, r.component_size) for r in graph.chart_value_components(odd.stats).collect()}
     assert got == want
 
 
@@ -171,7 +171,7 @@ def test_sampled_preview_is_uniform(spark):
 
 
 def test_component_legends_brute_force(odd, clean_list):
-    comps = {r.chart_id: r.component_id for r in graph.chart_value_components(odd.clean).collect()}
+    comps = {r.chart_id: r.component_id for r in graph.chart_value_components(odd.stats).collect()}
     counts = collections.defaultdict(collections.Counter)
     charts = collections.defaultdict(set)
     for chart, _, value in clean_list:
@@ -185,5 +185,5 @@ def test_component_legends_brute_force(odd, clean_list):
         for rank, (value, n) in enumerate(order, start=1):
             color = palette[rank - 1] if rank <= len(palette) else None
             want.add((comp, value, n, len(charts[(comp, value)]), rank, color))
-    got = {tuple(r) for r in graph.component_legends(odd.clean, odd.catalog).collect()}
+    got = {tuple(r) for r in graph.component_legends(odd.stats, odd.catalog).collect()}
     assert got == want

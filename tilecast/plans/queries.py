@@ -329,13 +329,13 @@ def chart_size_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def chart_value_components(spark: SparkSession, base_dir: str) -> DataFrame:
-    return graph.chart_value_components(_pipeline(spark, base_dir).clean)
+    return graph.chart_value_components(_pipeline(spark, base_dir).stats)
 
 
 def component_legends(spark: SparkSession, base_dir: str) -> DataFrame:
     """One consistent legend per group of charts linked through shared values."""
     p = _pipeline(spark, base_dir)
-    return graph.component_legends(p.clean, p.catalog)
+    return graph.component_legends(p.stats, p.catalog)
 
 
 CHURN_BEFORE = dt.datetime(2026, 5, 1, tzinfo=UTC)

@@ -35,3 +35,14 @@ def test_matches_brute_force(spark, monkeypatch, seed, length, bucket):
 
 def test_empty_table(spark):
     assert strings.remove_repeated_strings(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_documents_keep_their_columns(spark):
+    docs = corpus(random.Random(6))
+    frame = spark.createDataFrame([(k, i, t, None, 7) for k, (i, t) in enumerate(docs)], "copy int, doc_id long, text string, row string, n_chars int")
+    kept = strings.without_repeated_strings(frame)
+    assert kept.schema == frame.schema
+    flags = removed_by_strings(docs, 100)
+    want = [bytes(b for b, g in zip((t or "").encode(), gone) if not g).decode(errors="ignore") for (_, t), gone in zip(docs, flags)]
+    got = sorted(tuple(r) for r in kept.collect())
+    assert got == [(k, i, w, None, len(w)) for k, ((i, _), w) in enumerate(zip(docs, want))]

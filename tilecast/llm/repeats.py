@@ -46,17 +46,17 @@ class Unit(NamedTuple):
     within_text: bool  # whether an earlier place of the same text counts
 
 
-def with_copy(docs: DataFrame) -> DataFrame:
-    """doc_id, copy, text: `copy` tells different texts of one id apart; a null id comes last."""
-    return docs.select(
+def text_keys() -> list[F.Column]:
+    """doc_id, a null one being the last, and `copy`, which tells different texts of one id apart."""
+    return [
         F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id"),
         F.xxhash64("text").bitwiseAND(F.lit(2**20 - 1)).alias("copy"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
+    ]
 
 
-def start_of(place: F.Column) -> F.Column:
-    return F.shiftright(place, COUNT_BITS).bitwiseAND(F.lit(2**START_BITS - 1))
+def with_copy(docs: DataFrame) -> DataFrame:
+    """doc_id, copy, text."""
+    return docs.select(*text_keys(), F.coalesce("text", F.lit("")).alias("text"))
 
 
 def copy_of(place: F.Column) -> F.Column:

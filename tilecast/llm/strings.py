@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tilecast.llm.arrays import BASE, Slice, byte_codes, rolling_hashes, text_slices, window_runs
 from tilecast.llm.repeats import (
     COUNT_BITS, MAX_RUN, OWNER_KEYS, RUN, START_BITS, Unit, covered, owners_by_text, repeated_windows,
-    resolve_by_hash, with_copy,
+    resolve_by_hash, text_keys, with_copy,
 )
 from tilecast.llm.suffixes import TAIL, equal_suffixes
 
@@ -83,22 +83,8 @@ def _resolve_by_sorting(owners: DataFrame, texts: DataFrame, length: int) -> Dat
     )
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
-    """Drop each byte covered by a string of `length` bytes that also starts earlier in the corpus.
-
-    Texts are UTF-8 bytes. Earlier means in a document with a smaller id, or in
-    the same document further left. Strings are judged on the input, not on
-    what is left, and never cross documents. Suffixes are sorted one bucket at
-    a time (see ``suffixes``). A bucket with very many different contexts, as
-    at the edge of a passage in a third of all documents, is spread over tasks
-    by a 128-bit hash of each string instead.
-
-    Needs doc_id and text; other columns are ignored. Returns one row per input
-    row: doc_id, n_bytes, n_removed, spans (array of the removed [start, stop)
-    byte ranges, maximal and in order), kept (binary: a cut can fall inside a
-    character). A null text is empty. A document with a null id counts as the
-    last. Equal rows with one id keep their text.
-    """
+def _searched(docs: DataFrame, length: int) -> DataFrame:
+    """doc_id, copy, text and `repeats` of every row; see ``repeats.repeated_windows``."""
     if length < TAIL:
         raise ValueError(f"strings need {TAIL} bytes or more")
     anchor = max(length - MAX_RUN + 1, length // 3)
@@ -117,7 +103,25 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
         small = _resolve_by_sorting(owners.where(F.col("variants") <= BUCKET), all_texts, length)
         return small.union(resolve_by_hash(owners.where(F.col("variants") > BUCKET), all_texts, unit, windows))
 
-    repeats = repeated_windows(texts, unit, resolve)
+    return texts.join(repeated_windows(texts, unit, resolve), ["doc_id", "copy"], "left")
+
+
+def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
+    """Drop each byte covered by a string of `length` bytes that also starts earlier in the corpus.
+
+    Texts are UTF-8 bytes. Earlier means in a document with a smaller id, or in
+    the same document further left. Strings are judged on the input, not on
+    what is left, and never cross documents. Suffixes are sorted one bucket at
+    a time (see ``suffixes``). A bucket with very many different contexts, as
+    at the edge of a passage in a third of all documents, is spread over tasks
+    by a 128-bit hash of each string instead.
+
+    Needs doc_id and text; other columns are ignored. Returns one row per input
+    row: doc_id, n_bytes, n_removed, spans (array of the removed [start, stop)
+    byte ranges, maximal and in order), kept (binary: a cut can fall inside a
+    character). A null text is empty. A document with a null id counts as the
+    last. Equal rows with one id keep their text.
+    """
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,11 +135,36 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
             columns = zip(*rows) if rows else [[]] * len(_KEPT)
             yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(columns, _KEPT)], schema=_KEPT)
 
-    joined = texts.join(repeats, ["doc_id", "copy"], "left").select("doc_id", "text", "repeats")
+    joined = _searched(docs, length).select("doc_id", "text", "repeats")
     schema = "doc_id bigint, n_bytes bigint, n_removed bigint, spans array<struct<start: bigint, stop: bigint>>, kept binary"
     return joined.mapInArrow(drop, schema).withColumn("doc_id", F.expr("nullif(doc_id, 9223372036854775807L)"))
 
 
+def without_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
+    """The documents with the strings gone that ``remove_repeated_strings`` drops, and all their columns.
+
+    A character that a cut went through is dropped whole. `n_chars`, if there
+    is such a column, is the length of the new text.
+    """
+
+    def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for text, found in zip(batch.column(0), batch.column(1)):
+                data = np.frombuffer(text.as_py().encode(), np.uint8)
+                texts.append(data[~covered(found, length, len(data))].tobytes().decode(errors="ignore"))
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), batch.column(2)], ["text", "row"])
+
+    keys = ["doc_id", "copy"]
+    others = docs.select(*text_keys(), F.struct(*(c for c in docs.columns if c != "text")).alias("row"))
+    found = _searched(docs, length).dropDuplicates(keys).join(others, keys).select("text", "repeats", "row")
+    kind = found.schema["row"].dataType.simpleString()
+    changed = found.mapInArrow(drop, f"text string, row {kind}").select("text", "row.*")
+    if "n_chars" in docs.columns:
+        changed = changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return changed.select(*docs.columns)
+
+
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 _KEPT = pa.schema(
     [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("spans", _SPANS), ("kept", pa.binary())]

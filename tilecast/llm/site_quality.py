@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilecast.config import materialize
 from tilecast.llm.arrays import split_words, text_slices, word_codes
 
 #: The classifier is fitted on at most this many labelled documents, drawn by a hash of their ids.
@@ -107,7 +108,7 @@ def classify(docs: DataFrame, weights: np.ndarray, site: str = "source", section
     sections = scored.groupBy("site", "section").agg(F.sum("text_score").alias("good"), F.count(F.lit(1)).alias("n"))
     sites = sections.groupBy("site").agg(F.sum("good").alias("site_good"), F.sum("n").alias("site_n"))
     overall = sites.agg((F.sum("site_good") / F.sum("site_n")).alias("overall"))
-    rates = (
+    rates = materialize(  # so that the join with the documents can split a large site
         sections.join(sites, "site")
         .crossJoin(F.broadcast(overall))  # one row
         .withColumn("site_rate", F.expr(f"(site_good + {SITE_STRENGTH} * overall) / (site_n + {SITE_STRENGTH})"))

@@ -5,7 +5,9 @@ Everything here is a column expression, so the scan stays in Spark's own engine.
 
 from __future__ import annotations
 
+import math
 import re
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,11 +41,21 @@ def _template_bigrams(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
+def _needed_words(grams: list[str], shape: float) -> set[str]:
+    """Words of which a text must hold one to be like the notice: without them too many of its bigrams are missing."""
+    spare = len(grams) - math.ceil(len(grams) * shape - 1e-9)
+    words = sorted({w for g in grams for w in g.split()}, key=lambda w: (-len(w), w))
+    sets = [set(c) for n in (1, 2, 3) for c in combinations(words, n)]
+    enough = [c for c in sets if sum(bool(set(g.split()) & c) for g in grams) > spare]
+    return max(enough, key=lambda c: min(map(len, c)), default=set(words))  # long words are rare
+
+
 def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = None, likeness: float = LIKENESS) -> DataFrame:
     """Lines that are licence notices: doc_id, line (from 1), license, score, notice.
 
     Lines and notices are compared in lower case, every run of other characters
-    than letters and digits being one space. The score is the Dice coefficient
+    than letters and digits being one space. Texts and lines without any of the
+    few words that a match can't do without are passed over. The score is the Dice coefficient
     of the two sets of word bigrams: twice the shared ones over the sum of
     both sizes. It cannot reach `likeness` unless the sizes are close, so most
     lines are dropped by size, and each of the others meets only the notices
@@ -59,9 +71,16 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
         raise ValueError("a template needs two words")
     shape = likeness / (2 - likeness)  # the smallest ratio of the sizes
     smallest, largest = (f(len(g) for _, g in notices) for f in (min, max))
+    needed = sorted(set().union(*(_needed_words(g, shape) for _, g in notices)))
+    hint = "|".join(needed)
+
+    def may_match(text: str) -> F.Column:
+        return F.lower(text).rlike(hint)
+
+    docs = docs.where(may_match("text"))
     lines = F.split("text", r"\n")
     whole = F.when(F.size(lines) > 1, F.col("text")).otherwise(F.lit(""))
-    table = docs.select("doc_id", F.posexplode(F.concat(F.array(whole), lines)).alias("line", "notice"))
+    table = docs.select("doc_id", F.posexplode(F.concat(F.array(whole), lines)).alias("line", "notice")).where(may_match("notice"))
     clean = F.regexp_replace(F.lower("notice"), r"[^\p{L}\p{N}]+", " ")
     words = table.select("doc_id", "line", "notice", F.split(F.trim(clean), " ").alias("words"))
     # repeated bigrams count once, so a line may have more words than the largest notice allows, but never fewer

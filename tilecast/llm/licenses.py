@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import math
 import re
+from functools import reduce
 from itertools import combinations
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,8 @@ TEMPLATES = [
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
 ]
 LIKENESS = 0.8
+#: Words of the notices that are frequent in any text, and so tell little.
+_FREQUENT = set("a and be by can for general has in is may of possible project source subject that the this to under use used".split())
 
 
 def _template_bigrams(text: str) -> list[str]:
@@ -47,7 +51,7 @@ def _needed_words(grams: list[str], shape: float) -> set[str]:
     words = sorted({w for g in grams for w in g.split()}, key=lambda w: (-len(w), w))
     sets = [set(c) for n in (1, 2, 3) for c in combinations(words, n)]
     enough = [c for c in sets if sum(bool(set(g.split()) & c) for g in grams) > spare]
-    return max(enough, key=lambda c: min(map(len, c)), default=set(words))  # long words are rare
+    return max(enough, key=lambda c: (not c & _FREQUENT, min(map(len, c))), default=set(words))
 
 
 def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = None, likeness: float = LIKENESS) -> DataFrame:
@@ -72,10 +76,9 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
     shape = likeness / (2 - likeness)  # the smallest ratio of the sizes
     smallest, largest = (f(len(g) for _, g in notices) for f in (min, max))
     needed = sorted(set().union(*(_needed_words(g, shape) for _, g in notices)))
-    hint = "|".join(needed)
 
-    def may_match(text: str) -> F.Column:
-        return F.lower(text).rlike(hint)
+    def may_match(text: str) -> F.Column:  # the array makes Spark change the case once
+        return F.exists(F.array(F.lower(text)), lambda low: reduce(or_, (low.contains(w) for w in needed)))
 
     docs = docs.where(may_match("text"))
     lines = F.split("text", r"\n")

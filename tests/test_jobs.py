@@ -4,26 +4,69 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
+from tilecast.functions.text import HEX_COLOR_PATTERN
+from tilecast.operators.approx import approx_distinct_values
+from tilecast.operators.catalog import DEFAULT_COLORS
 from tilecast.operators.rows import clean_rows
-from tilecast.plans import jobs
+from tilecast.operators.specs import _positive_integer
+from tilecast.plans import chart, jobs, queries
 from tilecast.plans.pipeline import ChartPipeline
 from tilecast.sources.tables import ChartTables
 
 
-def test_ingest_resumes_without_loss_or_doubles(spark, data_dir):
-    src = os.path.join(data_dir, "sf0.001")
-    out = tempfile.mkdtemp(prefix="tilecast-ingest-")
-    jobs.ingest_rows_job(spark, src, out, max_batches=1)
-    first = jobs.landed_batches(spark, out)
-    assert len(first) == 1
-    want = clean_rows(ChartTables.load(spark, src).chart_rows)
-    for _ in range(2):
+def test_landing_takes_up_later_files(spark, data_dir):
+    """A batch comes in two files, a second one after the first was landed; then nothing new comes."""
+    rows = spark.read.parquet(os.path.join(data_dir, "sf0.001", "chart_rows.parquet"))
+    src, out = tempfile.mkdtemp(prefix="tilecast-source-"), tempfile.mkdtemp(prefix="tilecast-ingest-")
+    for half in (0, 1, None):
+        if half is not None:
+            new = rows.where(f"coalesce(abs(id), 0) % 2 = {half}").coalesce(1)
+            new.write.mode("append").parquet(f"{src}/chart_rows.parquet")
+        want = clean_rows(spark.read.parquet(f"{src}/chart_rows.parquet"))
         got = jobs.ingest_rows_job(spark, src, out)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert want.exceptAll(clean_rows(rows)).count() == 0
     reasons = {r.reason for r in spark.read.parquet(f"{out}/quarantine").select("reason").distinct().collect()}
     assert reasons <= {"null_id", "conflicting_version"}
 
 
+def test_interrupted_watermark_leaves_the_last_one(spark):
+    out = tempfile.mkdtemp(prefix="tilecast-mark-")
+    os.makedirs(f"{out}/_since/_temporary/0")  # what a stopped first write leaves
+    assert jobs.read_since(spark, out, "none") == "none"
+    spark.sql("SELECT timestamp'2026-05-01' AS since").write.mode("append").parquet(f"{out}/_since")
+    os.makedirs(f"{out}/_since/_temporary/1")
+    assert jobs.read_since(spark, out).isoformat() == "2026-05-01T00:00:00"
+
+
+def test_registered_chart_is_whole_and_colored(spark, data_dir):
+    src = os.path.join(data_dir, "sf0.001")
+    html = queries.render_source(spark, src).first().html
+    n = clean_rows(ChartTables.load(spark, src).chart_rows).where(f"chart_id = {queries.LARGEST_CHART}").count()
+    assert html.count("<rect") == n > 0
+    assert len({c for c in DEFAULT_COLORS if c in html}) > 10
+    clash = spark.createDataFrame([(1, "a", None), (1, "b", None)], "id long, value string, url string")
+    with pytest.raises(ValueError, match="repeats ids"):
+        chart.render_source(spark, clash)
+
+
+def test_final_newlines_are_not_digits_or_colors(spark):
+    row = spark.createDataFrame([("20\n", "#aabbcc\n", "20", "#aabbcc")], "a string, b string, c string, d string").select(
+        _positive_integer(F.col("a"), 20), F.col("b").rlike(HEX_COLOR_PATTERN), _positive_integer(F.col("c"), 20), F.col("d").rlike(HEX_COLOR_PATTERN)
+    ).first()
+    assert tuple(row) == (None, False, 20, True)
+
+
+def test_distinct_values_of_small_charts_are_exact(spark):
+    rows = spark.range(20000).selectExpr("id % 2 AS chart_id", "CASE WHEN id % 10 > 1 THEN cast(id % 10 AS string) END AS value")
+    before = spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
+    assert {tuple(r) for r in approx_distinct_values(rows).collect()} == {(0, 5.0), (1, 5.0)}
+    assert before == spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
+
+
 def test_render_writes_one_file_per_chart(spark, data_dir):
     src = os.path.join(data_dir, "sf0.001")
     out = tempfile.mkdtemp(prefix="tilecast-render-")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A well-formed color: '#' followed by exactly six hexadecimal digits, either case.
-HEX_COLOR_PATTERN = r"^#[0-9A-Fa-f]{6}$"
+HEX_COLOR_PATTERN = r"^#[0-9A-Fa-f]{6}\z"
 
 # Characters that inject markup when printed raw, with their entity forms.
 # '&' must be replaced first so that the other entities are not escaped twice.

@@ -1,6 +1,6 @@
 """Approximate profiles for very large inputs: distinct counts, heavy hitters, quantiles, samples.
 
-Each trades exactness for a single cheap pass: a k-minimum-values sketch and
+Each trades exactness for a single cheap pass: theta sketches and
 hash-ordered sampling, both bounded per chart on the map side; quantile
 summaries merged map-side; and per-chart Bernoulli sampling scaled to the
 chart's size.
@@ -11,11 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Hashes kept per chart by the distinct-count sketch: exact below this many distinct
-# values, relative standard error about 1 / sqrt(16384) = 0.8% above it.
-DISTINCT_SKETCH_SIZE = 16384
-# The largest per-group limit Spark applies before the shuffle.
-GROUP_LIMIT_CONF = "spark.sql.optimizer.windowGroupLimitThreshold"
+# Log2 of a distinct-count sketch's entries: a relative standard error of about 0.8%.
+LOG2_SKETCH_SIZE = 14
 # Expected sampled rows of a value at the heavy-hitter threshold; the count
 # estimate's relative error is about 1 / sqrt of this.
 HEAVY_HITTER_SAMPLES = 4000
@@ -31,29 +28,14 @@ def _value_key():
     return F.xxhash64(F.col("value"), F.col("value").isNull())
 
 
-def approx_distinct_values(clean: DataFrame, k: int = DISTINCT_SKETCH_SIZE) -> DataFrame:
-    """Estimated distinct values per chart (NULL counts as one), from a k-minimum-values sketch.
+def approx_distinct_values(clean: DataFrame, log2_size: int = LOG2_SKETCH_SIZE) -> DataFrame:
+    """Estimated distinct values per chart (NULL counts as one), from one theta sketch a chart.
 
-    Each value is hashed to 64 bits; per chart only the k smallest distinct
-    hashes are kept. A chart with fewer than k distinct values is counted
-    exactly; otherwise the estimate is (k - 1) / u_k, where u_k is the k-th
-    smallest hash scaled to (0, 1], with a relative standard error of about
-    1 / sqrt(k). The per-chart bound is a dense_rank limit, which Spark applies
-    on the map side before the shuffle, so a chart sends at most k hashes per
-    task instead of all of its rows.
+    Sketches are built where the rows are and merged after the shuffle, so a
+    chart sends at most one small sketch per task, whatever its number of rows.
     """
-    spark = clean.sparkSession
-    if int(spark.conf.get(GROUP_LIMIT_CONF, "1000")) < k:
-        spark.conf.set(GROUP_LIMIT_CONF, str(k))
-    hashed = clean.select("chart_id", _value_key().alias("_h"))
-    smallest = Window.partitionBy("chart_id").orderBy("_h")
-    kept = hashed.withColumn("_r", F.dense_rank().over(smallest)).where(F.col("_r") <= k)
-    per_chart = kept.groupBy("chart_id").agg(
-        F.count_distinct("_h").alias("_d"), F.max("_h").alias("_hk")
-    )
-    u_k = (F.col("_hk").cast("double") + F.lit(2.0**63) + F.lit(1.0)) / F.lit(2.0**64)
-    est = F.when(F.col("_d") < k, F.col("_d").cast("double")).otherwise(F.lit(float(k - 1)) / u_k)
-    return per_chart.select("chart_id", est.alias("n_values_est"))
+    sketch = F.theta_sketch_agg(_value_key(), log2_size)
+    return clean.groupBy("chart_id").agg(F.theta_sketch_estimate(sketch).cast("double").alias("n_values_est"))
 
 
 def approx_top_values(clean: DataFrame, phi: float = 0.01, seed: int = 17) -> DataFrame:

@@ -45,8 +45,9 @@ def project_rows(chart_rows: DataFrame) -> DataFrame:
     )
 
 
-def _landed(chart_rows: DataFrame) -> DataFrame:
+def _landed(chart_rows: DataFrame, more: list[str] | None = None) -> DataFrame:
     return chart_rows.select(
+        *(c for c in more or [] if c not in CLEAN_COLUMNS),
         "chart_id",
         "id",
         blank_to_null(F.col("value")).alias("value"),
@@ -68,7 +69,7 @@ def version_state(chart_rows: DataFrame, by: list[str] | None = None) -> DataFra
 
     ``by`` adds leading grouping columns, e.g. ``["batch_id"]`` for one state per batch.
     """
-    landed = _landed(chart_rows).where(F.col("id").isNotNull())
+    landed = _landed(chart_rows, by).where(F.col("id").isNotNull())
     return landed.groupBy(*(by or []), *KEY).agg(*_state_aggregates())
 
 

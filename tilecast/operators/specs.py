@@ -40,7 +40,7 @@ SPEC_COLUMNS = [
 def _positive_integer(text: Column, default: int) -> Column:
     """NULL gives the default; otherwise digits only (surrounding spaces removed), at least 1; else NULL."""
     trimmed = F.trim(text)
-    parsed = F.when(trimmed.rlike("^[0-9]+$"), trimmed.try_cast("long"))
+    parsed = F.when(trimmed.rlike(r"^[0-9]+\z"), trimmed.try_cast("long"))
     return F.when(text.isNull(), F.lit(default).cast("long")).otherwise(
         F.when(parsed >= 1, parsed)
     )

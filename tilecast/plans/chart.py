@@ -62,9 +62,14 @@ def render_source(
 
     Returns chart_id, html: the drawing, the empty message when there are no
     rows, or no row when the palette cannot be resolved. The catalog defaults
-    to the built-in palette.
+    to the built-in palette. A source that gives one id different contents is
+    refused: which of them to draw is the caller's choice.
     """
     rows = scan_query(spark, source) if isinstance(source, str) else bind_positional(source)
+    contents = rows.where("id IS NOT NULL").select("id", "value", "url").distinct().groupBy("id").count()
+    repeated = [r.id for r in contents.where("count > 1").limit(5).collect()]
+    if repeated:
+        raise ValueError(f"the source repeats ids with different contents, such as {repeated}")
     landed = rows.select(
         F.lit(chart_id).cast("long").alias("chart_id"), "id", "value", "url",
         F.lit(None).cast("long").alias("record_key"), F.lit(None).cast("string").alias("detail"),

@@ -183,6 +183,7 @@ class ChartPipeline:
 
     def fragments(self, safe: bool = True) -> DataFrame:
         """Every drawn chart's document as ordered rows: chart_id, section, seq, markup."""
+        self._rows_needed = self._cell_rows is None  # the cells need the rows, so they are cleaned once and written
         last_slot = self.values.where(F.col("color").isNotNull()).groupBy("chart_id").agg(
             F.max("slot").alias("_last")
         )

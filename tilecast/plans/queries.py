@@ -306,9 +306,10 @@ def palette_usage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mode_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
-    first = ChartPipeline(t, mode=encode.FIRST).values
-    frequent = ChartPipeline(t, mode=encode.FREQUENT).values
-    return profile.mode_comparison(first, frequent)
+    first = ChartPipeline(t, mode=encode.FIRST)
+    frequent = ChartPipeline(t, mode=encode.FREQUENT)
+    frequent.stats = first.stats
+    return profile.mode_comparison(first.values, frequent.values)
 
 
 def smallest_palette_for_coverage(spark: SparkSession, base_dir: str, p: float = 0.9) -> DataFrame:
@@ -380,7 +381,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.text(path, wholetext=True)
     return files.select(
         F.col("chart_id").cast("long").alias("chart_id"),
-        F.regexp_replace(F.col("value"), "\\n$", "").alias("html"),
+        F.regexp_replace(F.col("value"), r"\n\z", "").alias("html"),
     )
 
 
@@ -415,10 +416,10 @@ def render_previews(spark: SparkSession, base_dir: str, m: int = 200, seed: int
     return preview_documents(_pipeline(spark, base_dir), m, seed)
 
 
-def render_source(spark: SparkSession, base_dir: str, sql: str = DEFAULT_SOURCE_SQL) -> DataFrame:
-    """The largest chart's rows, selected by SQL, rendered with the declared default options
-    and the built-in palette, as a single chart."""
+def render_source(spark: SparkSession, base_dir: str, chart_id: int = LARGEST_CHART) -> DataFrame:
+    """The current rows of the largest chart, rendered as a single chart with the declared
+    default options and the built-in palette."""
     from tilecast.plans.chart import render_source as render
 
-    _tables(spark, base_dir).register_views()
-    return render(spark, sql)
+    clean = rows.clean_rows(_tables(spark, base_dir).chart_rows.where(F.col("chart_id") == F.lit(chart_id)))
+    return render(spark, clean.select("id", "value", "url"), palette_source="2", set_name="default set")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: Spaces with the word after them. No piece holds a space behind another character, so every path passes here.
-_CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-_CACHED = 300_000
+#: Spaces with the word or the run of marks and digits after them. No piece goes beyond one, so every path passes here.
+_MARKS = r"\x00-@\[-`{-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf\u2000-\u206f"
+_CHUNK = re.compile(f"{SPACE}*(?:[^{SPACE}{_MARKS}]+|[{_MARKS}]+)|{SPACE}+")
+_CACHED = 600_000
 _COMMIT_EVERY = 256
 
 
@@ -22,6 +24,7 @@ class PieceModel(dict):
     """Ids of a chunk of text as little-endian 32-bit numbers, remembered for frequent chunks."""
 
     def __init__(self, model: bytes):
+        import ahocorasick
         import sentencepiece
 
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -35,25 +38,27 @@ class PieceModel(dict):
             elif not (processor.is_control(k) or processor.is_unknown(k) or processor.is_unused(k)):
                 self.ids[piece], self.scores[piece] = k, processor.get_score(k)
                 self.texts[k] = piece.replace(SPACE, " ").encode()
-        if any(SPACE in piece.lstrip(SPACE) for piece in self.ids) or len(self.fallback) < 256:
-            raise ValueError("the model needs byte fallback, and spaces only at the start of pieces")
+        if not all(map(_CHUNK.fullmatch, self.ids)) or len(self.fallback) < 256:
+            raise ValueError("the model needs byte fallback, and pieces of spaces with letters or with marks")
         self.longest = max(map(len, self.ids))
+        self._finder = ahocorasick.Automaton()
+        for piece in self.ids:
+            self._finder.add_word(piece, piece)
+        self._finder.make_automaton()
         self._stable: dict[tuple[str, str], bool] = {}
 
     def _stays(self, left: str, right: str) -> bool:
         """Whether merging the characters of both pieces, best pair first, gives exactly these two."""
-        found = self._stable.get((left, right))
-        if found is None:
-            parts = list(left + right)
-            while True:
-                pairs = [(-self.scores[a + b], k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
-                if not pairs:
-                    break
-                k = min(pairs)[1]
-                parts[k : k + 2] = [parts[k] + parts[k + 1]]
-            if len(self._stable) >= 4 * _CACHED:
-                self._stable.clear()
-            found = self._stable[left, right] = parts == [left, right]
+        parts = list(left + right)
+        while True:
+            pairs = [(-self.scores[a + b], k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
+            if not pairs:
+                break
+            k = min(pairs)[1]
+            parts[k : k + 2] = [parts[k] + parts[k + 1]]
+        if len(self._stable) >= 2 * _CACHED:
+            self._stable.clear()
+        found = self._stable[left, right] = parts == [left, right]
         return found
 
     def stream(self, text: str) -> Iterator[str]:
@@ -65,29 +70,41 @@ class PieceModel(dict):
         Once the paths from all of them lead through one place, what lies
         before it is given out and forgotten.
         """
-        done, last = 0, {0: ""}
-        for end in range(1, len(text) + 1):
-            for start in range(max(done, end - self.longest), end):
-                piece = text[start:end]
-                before = last.get(start)
-                if before is None or not (piece in self.ids or end - start == 1):
+        done, end, last, stable = 0, 0, {0: ""}, self._stable
+        for block in range(0, len(text), _COMMIT_EVERY):
+            begin = max(0, block - self.longest)  # pieces that began in the block before are found too
+            part = text[begin : block + _COMMIT_EVERY]
+            stop = begin + len(part)
+            for at, piece in self._finder.iter(part):  # by their ends, longest first
+                at += begin
+                if at < end:
                     continue
-                if not before or before not in self.ids or piece not in self.ids or self._stays(before, piece):
+                while end < at:  # characters in no piece
+                    end += 1
+                    last[end] = part[end - begin - 1 : end - begin]
+                before = last.get(at + 1 - len(piece))
+                stays = before == "" or stable.get((before, piece))
+                if stays is None:
+                    stays = before is not None and self._stays(before, piece)
+                if stays:
+                    end += 1
                     last[end] = piece
-                    break
-            if end % _COMMIT_EVERY == 0 or end == len(text):
-                alive = {end} if end == len(text) else {k for k in range(max(done, end - self.longest + 1), end + 1) if k in last}
-                path = []
-                while len(alive) > 1:
-                    far = max(alive)
-                    alive.remove(far)
-                    alive.add(far - len(last[far]))
-                at = common = alive.pop()
-                while at > done:
-                    path.append(last[at])
-                    at -= len(last[at])
-                yield from reversed(path)
-                done = common
+            while end < stop:
+                end += 1
+                last[end] = part[end - begin - 1 : end - begin]
+            alive = {end} if end == len(text) else set(range(max(done, end - self.longest + 1), end + 1))
+            path = []
+            while len(alive) > 1:
+                far = max(alive)
+                alive.remove(far)
+                alive.add(far - len(last[far]))
+            at = common = alive.pop()
+            while at > done:
+                path.append(last[at])
+                at -= len(last[at])
+            yield from reversed(path)
+            done = common
+            if end < len(text):
                 last = {k: piece for k, piece in last.items() if k >= done}
 
     def __missing__(self, chunk: str) -> bytes:
@@ -110,6 +127,12 @@ class PieceModel(dict):
         return raw[1:].decode(errors="replace")  # without the space put before the text
 
 
+@lru_cache(maxsize=1)
+def _loaded(model: bytes) -> PieceModel:
+    """The model with what it remembers, kept from task to task."""
+    return PieceModel(model)
+
+
 def encode(docs: DataFrame, model: bytes) -> DataFrame:
     """doc_id and ids (binary, little-endian 32-bit) of every row under a SentencePiece model.
 
@@ -118,7 +141,7 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = PieceModel(model)
+        pieces = _loaded(model)
         for batch in batches:
             ids = [pieces.encode(text or "") for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
@@ -130,7 +153,7 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     """doc_id, ids and text of every row of ``encode``. U+2581 comes back as a space, null ids as an empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = PieceModel(model)
+        pieces = _loaded(model)
         for batch in batches:
             texts = [pieces.decode(ids or b"") for ids in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])

@@ -16,6 +16,8 @@ from tilecast.plans import chart, jobs, queries
 from tilecast.plans.pipeline import ChartPipeline
 from tilecast.sources.tables import ChartTables
 
+from conftest import T0, make_tables, spec
+
 
 def test_landing_takes_up_later_files(spark, data_dir):
     """A batch comes in two files, a second one after the first was landed; then nothing new comes."""
@@ -95,6 +97,36 @@ def test_incremental_records_watermark(spark, data_dir):
     assert first.exceptAll(full).count() == 0
 
 
+def test_chart_that_becomes_invalid_loses_its_document(spark):
+    out = tempfile.mkdtemp(prefix="tilecast-invalid-")
+    found = []
+    for size, day in (("20", T0), ("0", T0 + dt.timedelta(days=1))):
+        src = tempfile.mkdtemp(prefix="tilecast-source-")
+        tables = make_tables(spark, [(1, 1, "a", None), (2, 1, "b", None)], [spec(1, square_size=size, updated_at=day), spec(2)])
+        for name in ("chart_rows", "chart_specs", "color_sets", "colors"):
+            getattr(tables, name).write.parquet(f"{src}/{name}.parquet")
+        jobs.incremental_render_job(spark, src, out)
+        docs = {r.chart_id: r.html for r in queries.read_documents(spark, f"{out}/documents").collect()}
+        found.append((bool(docs[1]), bool(docs[2]), [r.chart_id for r in spark.read.parquet(f"{out}/left_out").collect()]))
+    assert found == [(True, True, []), (False, True, [1])]
+
+
+def test_several_tasks_write_the_fragments_of_one_chart(spark):
+    out = tempfile.mkdtemp(prefix="tilecast-fragments-")
+    tables = make_tables(spark, [(1, k, f"v{k % 5}", None) for k in range(1, 2001)], [spec(1)])
+    fragments = ChartPipeline(tables).fragments()
+    jobs.write_fragments(fragments, out, num_partitions=4)
+    assert len([f for f in os.listdir(f"{out}/chart_id=1") if f.startswith("part-")]) == 4
+    written = spark.read.parquet(out).select(fragments.columns)
+    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, fragments.collect()))
+
+
+def test_colored_rows_are_written(spark, data_dir):
+    src = os.path.join(data_dir, "sf0.001")
+    got, want = jobs.color_rows_job(spark, src, tempfile.mkdtemp(prefix="tilecast-colored-")), queries.color_rows(spark, src)
+    assert got.count() > 0 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_document_parts_concatenate_to_documents(spark, data_dir):
     src = os.path.join(data_dir, "sf0.001")
     out = tempfile.mkdtemp(prefix="tilecast-parts-")

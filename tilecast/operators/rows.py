@@ -106,6 +106,14 @@ def conflicting_keys(state: DataFrame) -> DataFrame:
     return state.where(_is_conflicting(state)).select(*KEY)
 
 
+def conflicting_versions(state: DataFrame) -> DataFrame:
+    """The largest and the smallest version of every conflicting position at its latest time, with the reason."""
+    versions = F.array(*[F.struct(f"{side}.value", f"{side}.url") for side in ("hi", "lo")])
+    return state.where(_is_conflicting(state)).select(
+        *KEY, F.col("hi.loaded_at").alias("loaded_at"), F.inline(versions), F.lit(CONFLICTING_VERSION).alias("reason")
+    )
+
+
 def clean_rows(chart_rows: DataFrame) -> DataFrame:
     """One current row per (chart_id, id): chart_id, id, value, url, batch_id, loaded_at."""
     return current_rows(version_state(chart_rows))

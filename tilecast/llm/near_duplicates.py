@@ -198,9 +198,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, idf) -> DataFrame:
                 total = np.bincount(pair, weights, len(some)) - shared
                 yield some.select([0, 1]).filter(pa.array(shared >= SIMILARITY * total))
 
-    left = texts.withColumnRenamed("text", "text_a")
-    right = texts.select(F.col("doc_id").alias("leader"), F.col("text").alias("text_b"))
-    both = pairs.join(left, "doc_id").join(right, "leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b"), "text_a", "text_b")
+    # Both sides rename the same columns, so their plans are equal and Spark shuffles the texts once.
+    left, right = (texts.select(F.col("doc_id").alias(end), F.col("text").alias(f"text_{end}")) for end in ("a", "b"))
+    both = pairs.toDF("a", "b").join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
     return both.mapInArrow(verify, "a bigint, b bigint")
 
 

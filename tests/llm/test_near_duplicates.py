@@ -64,6 +64,19 @@ def test_groups_match_brute_force(spark, docs):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(k for k, g in group.items() if k == g and k is not None)
 
 
+def test_a_large_family_is_one_group(spark):
+    """Made-up copies of one text with 1 to 5 edits: many are too far from the smallest ids of all their bands."""
+    rng = random.Random(5)
+    texts = []
+    for k in range(2000):
+        text = [f"w{i}" for i in range(304)]
+        for at in rng.sample(range(len(text)), rng.randint(1, 5)):
+            text[at] = f"edit{k}"
+        texts.append(" ".join(text))
+    found = nd.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.group_id, r.group_size) for r in found} == {(0, 2000)}
+
+
 def test_samples_estimate_similarity(docs):
     pairs = [(a, b) for _, a in docs[:60] for _, b in docs[:60] if a < b and similarity(a, b) > 0.5]
     assert pairs

@@ -21,6 +21,8 @@ SAMPLES, BANDS = 160, ((6, 26), (10, 16))
 LOG2_CELLS = 18
 #: Shingles in a smaller share of documents all weigh 1; one in every document weighs 1 - DAMPING.
 COMMON, DAMPING = 0.01, 0.25
+#: By how much the partners of a document in a band grow from round to round.
+REACH = 16
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -125,10 +127,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     Similarity is the weighted Jaccard similarity of word 5-grams in lower
     case, weighted by their count in the text and, mildly, by how few documents
-    have them. Bands of consistent weighted samples propose links, from each
-    document to the smallest id it shares a band with. So a group of any size
-    gives a number of links in proportion to it. Each link between different
-    texts is then verified on the whole texts; equal texts are linked directly.
+    have them. Bands of consistent weighted samples propose links, first from
+    each document to the smallest id of its bands. Then documents that share a
+    band but no group yet meet more and more partners, until every such pair is
+    checked. Pairs within a group need no check, so a large group costs little.
+    Each link between different texts is verified on the whole texts; equal
+    texts are linked directly.
     `group_id` is the smallest id in the group.
 
     Needs doc_id and text. Returns one row per input row. Rows with a null id,
@@ -152,23 +156,37 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                         keys[:, k] = mix(keys[:, k] * np.uint64(31) + found[:, column] + np.uint64(k))
                 rows = pa.array(keys.view(np.int64).ravel())
                 offsets = pa.array(np.arange(len(worded) + 1, dtype=np.int32) * len(starts))
+                total = pa.array(np.bincount(text, weights)[worded])
                 chosen = batch.slice(part.row, len(part.ends) - 1).take(pa.array(worded))
                 yield pa.RecordBatch.from_arrays(
-                    [chosen.column(0), chosen.column(2), chosen.column(3), pa.ListArray.from_arrays(offsets, rows)],
-                    ["doc_id", "low", "high", "bands"],
+                    [chosen.column(0), chosen.column(2), chosen.column(3), pa.ListArray.from_arrays(offsets, rows), total],
+                    ["doc_id", "low", "high", "bands", "weight"],
                 )
 
     marked = texts.select("doc_id", "text", F.xxhash64("text").alias("low"), F.xxhash64(F.lit(1), "text").alias("high"))
-    signed = materialize(marked.mapInArrow(bands, "doc_id bigint, low bigint, high bigint, bands array<bigint>"))
+    signed = materialize(marked.mapInArrow(bands, "doc_id bigint, low bigint, high bigint, bands array<bigint>, weight double"))
     first = signed.groupBy("low", "high").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
     first = materialize(first)
     copies = signed.join(first.where("n > 1"), ["low", "high"]).where("doc_id != first").selectExpr("doc_id a", "first b")
     different = signed.join(first, (signed["low"] == first["low"]) & (signed["high"] == first["high"]) & (F.col("doc_id") == F.col("first")))
-    rows = different.select("doc_id", F.explode("bands").alias("band"))
-    leaders = rows.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("last > leader")
-    proposed = rows.join(leaders, "band").where("doc_id != leader").select("doc_id", "leader").distinct()
-    links = copies.union(_verified(materialize(proposed), texts, idf))
-    groups = connected_components(links)
+    rows = different.select("doc_id", "weight", F.explode("bands").alias("band"))
+    bands_of = rows.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = materialize(rows.join(bands_of, "band"))
+    largest = shared.agg(F.max("n")).first()[0] or 0
+    checked = materialize(shared.where("doc_id != leader").selectExpr("leader a", "doc_id b").distinct())
+    links = materialize(copies.union(_verified(checked, texts, idf)))
+    groups = materialize(connected_components(links))
+    reach = 1
+    while reach < largest:
+        reach *= REACH
+        pairs = materialize(_pairs_between_groups(shared, groups, reach).join(checked, ["a", "b"], "left_anti"))
+        if pairs.isEmpty():
+            continue
+        checked = checked.union(pairs)
+        found = materialize(_verified(pairs, texts, idf))
+        if not found.isEmpty():
+            links = links.union(found)
+            groups = materialize(connected_components(links))
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     members = materialize(groups.join(sizes, "component").select("node", "component", "group_size"))
     return (
@@ -178,8 +196,28 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
 
 
+def _pairs_between_groups(shared: DataFrame, groups: DataFrame, reach: int) -> DataFrame:
+    """Pairs a < b of documents that share a band but no group, each with about `reach` partners a band.
+
+    The largest group of a band is never paired with itself, so the rows grow
+    with the documents outside it. A band of at most `reach` documents gives all its pairs,
+    but for those whose total weights differ so much that they can't be similar enough.
+    """
+    placed = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = materialize(placed.select("band", "doc_id", "n", "weight", F.coalesce("component", "doc_id").alias("component")))
+    parts = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("size"))
+    split = parts.groupBy("band").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
+    apart = materialize(placed.join(split.where("parts > 1"), "band"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    outside = apart.where("component != main").select("band", F.col("doc_id").alias("x"), F.col("component").alias("of_x"), F.col("weight").alias("weight_x"))
+    partners = apart.where(place * F.col("n") < reach).select("band", F.col("doc_id").alias("y"), F.col("component").alias("of_y"), F.col("weight").alias("weight_y"))
+    most = F.least("weight_x", "weight_y") / F.greatest("weight_x", "weight_y")  # no similarity is above it
+    met = outside.join(partners, "band").where((F.col("of_x") != F.col("of_y")) & (most >= SIMILARITY - 1e-6))
+    return met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, idf) -> DataFrame:
-    """The pairs (doc_id, leader) whose texts are similar enough, as a and b."""
+    """The pairs (a, b) whose texts are similar enough."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

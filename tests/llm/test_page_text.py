@@ -21,6 +21,19 @@ def test_article(spark):
     assert [got[k].text for k in range(len(cases))] == list(cases.values())
 
 
+def test_names_do_not_hide_the_article(spark):
+    cases = {
+        '<div class="content-sidebar-wrap"><main><p>Text</main><p>Side</div>': "Text",
+        '<form class="form"><div id="sidebar">Side<main><p>Text<div class="share">Share</div></main></div></form>': "Text",
+        '<div class="widget"><article><p>Text</article></div>': "Text",
+        '<article><p>Text</article><div id="comments"><article>Nice!</article></div>': "Text",
+        '<article><h2 id="copyright">Law</h2><section id="search-algorithms"><p>Trees</section><section id="search">Sort</section></article>': "Law\n\nTrees\n\nSort",
+        '<article><p>Text<section class="related">More</section></article>': "Text",
+    }
+    got = {r.page_id: r.text for r in main_text(rows(spark, [(f"http://h{k}/", h) for k, h in enumerate(cases)])).collect()}
+    assert [got[k] for k in range(len(cases))] == list(cases.values())
+
+
 def test_template_of_a_host_goes(spark):
     def page(k):
         return f"<div><div>Welcome to the site</div><div><p>Story {k}</p><p>More {k}</p></div><div>All rights reserved</div></div>"

@@ -29,12 +29,14 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _CLOSED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 _INSIDE_P = _INLINE | {"button", "input"}
 _ASIDE_TAGS = frozenset("nav footer aside form menu dialog button".split())
+_TITLED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
+#: Whole class names, ids and roles of parts set aside.
 _ASIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright"
     " disclaimer disqus footer form header masthead menu nav navbar navigation newsletter notice notices pagination popup promo promoted"
     " related replies reply search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-_MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
+_MARKS = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
 #: Pages of a host that must share a class of tokens, and their share of the host, for it to be template.
 MIN_PAGES, MIN_SHARE = 10, 0.5
 
@@ -47,10 +49,22 @@ class Block(NamedTuple):
 
 
 def blocks(html: str) -> list[Block]:
-    """The text blocks of a page in order. White space inside is one space; inline elements don't end a block."""
+    """The text blocks of a page in order. White space inside is one space; inline elements don't end a block.
+
+    The first <main> is never set aside, whatever the elements around it are
+    called. On a page that has all its articles in parts set aside, the same holds for the first article.
+    """
+    found = _blocks(html, "main")
+    if not any(b.in_article for b in found) and "<article" in html.lower():
+        found = _blocks(html, "article")
+    return found
+
+
+def _blocks(html: str, body: str) -> list[Block]:
     found: list[Block] = []
     open_: list[tuple[str, str, bool, bool]] = []  # name, mark, in an article, aside
     text: list[str] = []
+    body_seen = False
 
     def end_block() -> None:
         said = " ".join(unescape("".join(text)).split())
@@ -89,10 +103,15 @@ def blocks(html: str) -> list[Block]:
                     break
                 if open_[k][0] not in _INLINE:
                     break
-        marks = " ".join(x for found_ in _MARKS.findall(m["rest"]) for x in found_).lower()
+        named = [(key.lower(), "".join(value).lower()) for key, *value in _MARKS.findall(m["rest"])]
+        marks = " ".join(value for _, value in named)
         _, _, article, aside = open_[-1] if open_ else ("", "", False, False)
+        if name == body and not body_seen:
+            body_seen, aside = True, False
+        # in an article, the id of a heading or section names its subject
+        telling = [value for key, value in named if key != "id" or not (article and name in _TITLED)]
         apart = name in _ASIDE_TAGS or name == "header" and not article or name not in ("body", "html", "article", "main") and bool(
-            _ASIDE_WORDS & set(re.split(r"[^a-z]+", marks))
+            _ASIDE_WORDS & set(" ".join(telling).split())
         )
         open_.append((name, f"{name}.{marks}" if marks else name, article or name in ("article", "main") and not aside, aside or apart))
     text.append(html[at:])

@@ -1,3 +1,5 @@
+import pytest
+
 from tilecast.llm.page_text import host_templates, main_text
 
 # made-up pages
@@ -34,9 +36,10 @@ def test_names_do_not_hide_the_article(spark):
     assert [got[k] for k in range(len(cases))] == list(cases.values())
 
 
-def test_template_of_a_host_goes(spark):
+@pytest.mark.parametrize("around", ["{}", "<main>{}</main>", "<article>{}</article>"])
+def test_template_of_a_host_goes(spark, around):
     def page(k):
-        return f"<div><div>Welcome to the site</div><div><p>Story {k}</p><p>More {k}</p></div><div>All rights reserved</div></div>"
+        return around.format(f"<div><div>Welcome to the site</div><div><p>Story {k}</p><p>More {k}</p></div><div>All rights reserved</div></div>")
 
     pages = [("https://A.example/x", page(k)) for k in range(30)] + [("http://b.example", page(99)), (None, page(98)), ("https://a.example", page(3))]
     frame = rows(spark, pages)
@@ -47,5 +50,10 @@ def test_template_of_a_host_goes(spark):
     assert got[30] == "Welcome to the site\n\nStory 99\n\nMore 99\n\nAll rights reserved"
 
 
+def test_copies_of_one_article_keep_their_text(spark):
+    pages = [(f"http://a.example/{k}", "<article><h1>Head</h1><p>Text</article>") for k in range(20)]
+    assert {r.text for r in main_text(rows(spark, pages)).collect()} == {"Head\n\nText"}
+
+
 def test_empty_table(spark):
     assert main_text(rows(spark, [("a", "b")]).limit(0)).count() == 0

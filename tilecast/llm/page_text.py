@@ -167,11 +167,11 @@ def host_templates(pages: DataFrame) -> DataFrame:
 def main_text(pages: DataFrame) -> DataFrame:
     """page_id, url and text of every page: its article without menus, notices, adverts, forms and comments.
 
-    Blocks are joined by an empty line. Where a page marks its article, the
-    text is all blocks in it that don't stand in a part set aside, such as
-    comments. On other pages the fixed texts of the host's template go (see
-    ``host_templates``) and what fills its slots stays, again without parts
-    set aside. Character references are decoded.
+    Blocks are joined by an empty line. Where a page marks its article, only
+    blocks in it count. The fixed texts of the host's template go (see
+    ``host_templates``) and what fills its slots stays, without parts set
+    aside, such as comments. An article that has only fixed texts keeps them:
+    its host repeats the article. Character references are decoded.
 
     Needs page_id, url and html; one row per input row. A null or empty page
     has an empty text; pages without a host share one template.
@@ -182,10 +182,12 @@ def main_text(pages: DataFrame) -> DataFrame:
             texts = []
             for html, fixed in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 found = blocks(html or "")
-                kept = [b for b in found if b.in_article and not b.aside]
-                if not any(b.in_article for b in found):
-                    fixed = set(fixed or ())
-                    kept = [b for b in found if not b.aside and f"{b.path}\n{b.text}" not in fixed]
+                fixed = set(fixed or ())
+                article = [b for b in found if b.in_article]
+                said = [b for b in article or found if not b.aside]
+                kept = [b for b in said if f"{b.path}\n{b.text}" not in fixed]
+                if article and not kept:  # copies of one article, not a template
+                    kept = said
                 texts.append("\n\n".join(b.text for b in kept))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 

@@ -16,9 +16,7 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def tokenizer(vocabulary):
-    found = Tokenizer.from_file(vocabulary)
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(vocabulary)
 
 
 def test_ids_equal_the_tokenizer(vocabulary, tokenizer):

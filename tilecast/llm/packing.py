@@ -43,11 +43,12 @@ class Encoder(dict):
         import tiktoken
 
         vocabulary = json.loads(tokenizer_json)["model"]["vocab"]
-        special = {t["content"] for t in json.loads(tokenizer_json).get("added_tokens", [])}
+        self._added = {t["content"]: t["id"] for t in json.loads(tokenizer_json).get("added_tokens", [])}
+        self._split = re.compile("|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or r"(?!)")
         codes = _byte_characters()
-        ranks = {bytes(codes[c] for c in token): k for token, k in vocabulary.items() if token not in special}
+        ranks = {bytes(codes[c] for c in token): k for token, k in vocabulary.items() if token not in self._added}
         self._encode = tiktoken.Encoding("bytes", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        n = max(vocabulary.values()) + 1
+        n = max(*vocabulary.values(), *self._added.values()) + 1
         self.closes, self.opens = np.zeros(n, bool), np.zeros(n, bool)
         for token, k in ranks.items():
             self.closes[k] = token.rstrip(b"\"')")[-1:] in (b".", b"!", b"?") or token.endswith(b"\n")
@@ -62,7 +63,14 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, _CHUNK.findall(text)))
+        """The ids of a text. Tokens added to the vocabulary have their own id and part the text."""
+        ids, at = [], 0
+        for m in self._split.finditer(text):
+            ids += map(self.__getitem__, _CHUNK.findall(text, at, m.start()))
+            ids.append(np.array([self._added[m[0]]], "<u4").tobytes())
+            at = m.end()
+        ids += map(self.__getitem__, _CHUNK.findall(text, at))
+        return b"".join(ids)
 
 
 def best_cuts(places: np.ndarray, costs: np.ndarray, length: int = LENGTH) -> list[int]:

@@ -11,7 +11,7 @@ from tilecast.operators.specs import spec_problems
 from tilecast.plans.pipeline import ChartPipeline
 from tilecast.sources.query import SourceQueryError, bind_positional
 
-from conftest import RGB, default_catalog, make_tables, spec
+from chart_tables import RGB, default_catalog, make_tables, spec
 
 F1_VALUES = ["c", "a", "b", "a", "d", "b", "a", "e", "b", "d"]
 

@@ -16,7 +16,7 @@ from tilecast.plans import chart, jobs, queries
 from tilecast.plans.pipeline import ChartPipeline
 from tilecast.sources.tables import ChartTables
 
-from conftest import T0, make_tables, spec
+from chart_tables import T0, make_tables, spec
 
 
 def test_landing_takes_up_later_files(spark, data_dir):

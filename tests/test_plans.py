@@ -49,9 +49,10 @@ def test_value_ranking_has_no_chart_wide_window(spark, base):
 
 
 def test_per_chart_limits_run_before_the_shuffle(spark, base):
-    for df in (q.sampled_preview_rows(spark, base), q.approx_distinct_values(spark, base)):
-        plan = _plan(df)
-        assert "WindowGroupLimit" in plan and "Partial" in plan
+    plan = _plan(q.sampled_preview_rows(spark, base))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    plan = _plan(q.approx_distinct_values(spark, base))
+    assert plan.count("theta_sketch_agg") >= 2 and "partial_theta_sketch_agg" in plan
 
 
 def test_rows_are_not_the_broadcast_side(spark, base):

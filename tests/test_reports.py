@@ -12,7 +12,7 @@ from tilecast.operators import approx, graph, quality
 from tilecast.plans.pipeline import ChartPipeline
 from tilecast.sources.tables import ChartTables
 
-from conftest import make_tables, spec
+from chart_tables import make_tables, spec
 
 
 @pytest.fixture(scope="module")

@@ -46,6 +46,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """The path of a folder of its own in the shared checkpoint folder, for a job that writes there."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def materialize(df):
     """Write ``df`` once as Parquet into the shared checkpoint folder and read it back from there.
 

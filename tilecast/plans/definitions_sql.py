@@ -762,6 +762,108 @@ where b.slot is distinct from a.slot
 """
 )
 
+ROW_HISTORY_SQL = f"""
+with landed as ({_LANDED}),
+moments as (
+    select chart_id, id, loaded_at, count(distinct {{'v': value, 'u': url}}) > 1 as clash, max(value) as value, max(url) as url
+    from landed where id is not null group by chart_id, id, loaded_at
+),
+marked as (
+    select *, coalesce(
+        clash = lag(clash) over p and (clash or (value is not distinct from lag(value) over p and url is not distinct from lag(url) over p)), false
+    ) as same
+    from moments window p as (partition by chart_id, id order by loaded_at)
+),
+islands as (select *, count(*) filter (where not same) over (partition by chart_id, id order by loaded_at) as island from marked),
+spans as (
+    select chart_id, id, island, bool_or(clash) as clash, max(value) as value, max(url) as url, min(loaded_at) as valid_from
+    from islands group by chart_id, id, island
+),
+ended as (select *, lead(valid_from) over (partition by chart_id, id order by island) as valid_to from spans)
+select chart_id, id, value, url, valid_from::timestamp as valid_from, valid_to::timestamp as valid_to from ended where not clash
+"""
+
+STABLE_LEGEND_SQL = (
+    "with before_rows as (\n"
+    + TOP_VALUES_SQL.replace("from chart_rows\n", "from chart_rows where loaded_at <= timestamptz '2026-05-01 00:00:00+00'\n", 1)
+    + "), after_rows as (\n"
+    + TOP_VALUES_SQL.replace("from chart_rows\n", "from chart_rows where loaded_at <= timestamptz '2026-06-01 00:00:00+00'\n", 1)
+    + "), slots as (\n" + RESOLVED_PALETTES_SQL + """),
+known as (
+    select a.chart_id, a.value, a.slot as rank, b.slot
+    from after_rows a left join before_rows b on a.chart_id = b.chart_id and a.value is not distinct from b.value
+),
+free as (
+    select chart_id, slot, row_number() over (partition by chart_id order by slot) as turn
+    from slots where slot is not null and (chart_id, slot) not in (select (chart_id, slot) from known where slot is not null)
+),
+new as (select chart_id, value, row_number() over (partition by chart_id order by rank) as turn from known where slot is null),
+legend as (
+    select chart_id, value, slot, true as kept from known where slot is not null
+    union all
+    select n.chart_id, n.value, f.slot, false from new n join free f on n.chart_id = f.chart_id and n.turn = f.turn
+)
+select l.chart_id, l.value, l.slot, s.color, l.kept from legend l join slots s on l.chart_id = s.chart_id and l.slot = s.slot
+"""
+)
+
+PALETTE_CONTRAST_SQL = f"""
+with {_LEGEND},
+named as (select chart_id, slot, color from legend where regexp_full_match(color, '#[0-9A-Fa-f]{{6}}')),
+channels as (
+    select *, list_transform([2, 4, 6], lambda k: ('0x' || substring(color, k, 2))::int / 255) as c from named
+),
+linear as (select *, list_transform(c, lambda x: case when x <= 0.04045 then x / 12.92 else ((x + 0.055) / 1.055) ** 2.4 end) as l from channels),
+tristimulus as (
+    select *, [(0.4124 * l[1] + 0.3576 * l[2] + 0.1805 * l[3]) / 0.9505, 0.2126 * l[1] + 0.7152 * l[2] + 0.0722 * l[3],
+               (0.0193 * l[1] + 0.1192 * l[2] + 0.9505 * l[3]) / 1.089] as t
+    from linear
+),
+roots as (select *, list_transform(t, lambda x: case when x > 0.008856 then cbrt(x) else 7.787 * x + 16 / 116 end) as f from tristimulus),
+points as (select *, [116 * f[2] - 16, 500 * (f[1] - f[2]), 200 * (f[2] - f[3])] as p from roots)
+select a.chart_id, a.slot as slot_a, b.slot as slot_b, a.color as color_a, b.color as color_b, list_distance(a.p, b.p) as distance
+from points a join points b on a.chart_id = b.chart_id and a.slot is not null and (b.slot is null or a.slot < b.slot)
+where list_distance(a.p, b.p) < 10
+"""
+
+DOCUMENT_PARTS_SQL = f"""
+with {_FRAGMENTS},
+part_cells as (select *, floor((floor(seq / 2) - 1) / 1000) as span from fragments where section = 4),
+part_spans as (select *, row_number() over (partition by chart_id order by span) as part from (select distinct chart_id, span from part_cells)),
+last_part as (select chart_id, max(part) as n from part_spans group by chart_id),
+part_fragments as (
+    select g.chart_id, s.part, g.section, g.seq, g.markup from part_cells g join part_spans s on g.chart_id = s.chart_id and g.span = s.span
+    union all
+    select f.chart_id, case when f.section < 4 then 1 else n end, f.section, f.seq, f.markup
+    from fragments f join last_part l on f.chart_id = l.chart_id where f.section <> 4
+),
+part_texts as (
+    select chart_id, part, string_agg(markup, chr(10) order by section, seq) as text,
+           count(*) filter (where section = 4 and seq % 2 = 0) as n_cells,
+           min(seq // 2) filter (where section = 4 and seq % 2 = 0) as first_id, max(seq // 2) filter (where section = 4 and seq % 2 = 0) as last_id
+    from part_fragments group by chart_id, part
+)
+select chart_id, part::bigint as part, n_cells, first_id::bigint as first_id, last_id::bigint as last_id, strlen(text) as n_bytes, md5(text) as md5
+from part_texts
+"""
+
+ORDER_CHARTS_SQL = """
+with numbered as (
+    select o_orderpriority as chart, o_orderkey, n_name as value,
+           row_number() over (partition by o_orderpriority order by o_orderdate asc nulls last, o_orderkey) as id
+    from orders left join customer on o_custkey = c_custkey left join nation on c_nationkey = n_nationkey
+),
+seen as (select *, min(id) over (partition by chart, value) as first_id from numbered),
+ranked as (select *, dense_rank() over (partition by chart order by first_id) as rank from seen),
+palette as (
+    select string_split('#808080 #dedede #00de00 #0000de #dede00 #de00de #00dede #a00000 #00a000 #0000a0 '
+        || '#808000 #800080 #008080 #600000 #006000 #000060 #606000 #600060 #006060', ' ') as colors
+)
+select chart, id, o_orderkey, value, case when rank <= 19 then rank end as slot, coalesce(colors[rank], '#000000') as fill,
+       (id - 1) // 15 * 22 + 2 as x, (id - 1) % 15 * 22 + 24 as y
+from ranked, palette
+"""
+
 # --- streaming results (the final state equals the batch definitions) ------------------------
 
 STREAM_VALUE_COUNTS_SQL = f"""
@@ -785,5 +887,3 @@ select l.chart_id, l.n_landed::bigint as n_landed, coalesce(c.n_clean, 0)::bigin
        l.last_batch_id, l.last_loaded_at::timestamp as last_loaded_at
 from landed_stats l left join clean_stats c on l.chart_id = c.chart_id
 """
-
-WRITTEN_DOCUMENTS_SQL = f"with {_FRAGMENTS} select chart_id, coalesce(html, '') as html from documents"

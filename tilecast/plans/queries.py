@@ -7,17 +7,16 @@ Parameters of the parameterised jobs default to the values documented on each.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilecast.config import ensure_checkpoint_dir
-
+from tilecast.config import new_folder
 from tilecast.operators import catalog as catalog_ops
-from tilecast.operators import approx, encode, graph, layout, palette, profile, quality, rows
+from tilecast.operators import approx, encode, graph, layout, legend, palette, profile, quality, rows, spelling
 from tilecast.operators import specs as specs_ops
 from tilecast.functions.ranking import rank_within
+from tilecast.functions.text import blank_to_null
 from tilecast.plans.pipeline import ChartPipeline
 from tilecast.sources.query import scan_query as run_source_query
 from tilecast.sources.tables import ChartTables
@@ -351,6 +350,23 @@ def legend_churn(spark: SparkSession, base_dir: str, t1=CHURN_BEFORE, t2=CHURN_A
     return profile.slot_changes(before, after, "slot_before", "slot_after")
 
 
+def stable_legend_colors(spark: SparkSession, base_dir: str, t1=CHURN_BEFORE, t2=CHURN_AFTER) -> DataFrame:
+    """Each chart's legend at t2, with the colors that readers know from t1."""
+    t = _tables(spark, base_dir)
+    before, after = (ChartPipeline(t, cutoff=cutoff) for cutoff in (t1, t2))
+    return legend.stable_slots(encode.top_values(before.values), encode.top_values(after.values), after.palettes)
+
+
+def palette_contrast_report(spark: SparkSession, base_dir: str, limit: float = legend.TOO_CLOSE) -> DataFrame:
+    """Colors of one legend that are hard to tell apart."""
+    return legend.palette_contrast(_pipeline(spark, base_dir).legend, limit)
+
+
+def unify_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every clean row with one spelling per category of its chart."""
+    return spelling.unify_values(_pipeline(spark, base_dir).clean_table)
+
+
 # --- approximate profiles ----------------------------------------------------------
 
 def approx_distinct_values(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -377,11 +393,11 @@ def chart_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Documents written by ``write_documents``: chart_id, html (a NULL document reads back as '')."""
+    """Documents written by ``write_documents``: chart_id, html. An empty file is a NULL document, as no document is empty."""
     files = spark.read.text(path, wholetext=True)
     return files.select(
         F.col("chart_id").cast("long").alias("chart_id"),
-        F.regexp_replace(F.col("value"), r"\n\z", "").alias("html"),
+        blank_to_null(F.regexp_replace(F.col("value"), r"\n\z", "")).alias("html"),
     )
 
 
@@ -389,7 +405,7 @@ def write_charts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Render every chart, write one file per chart into a new folder, and read the folder back."""
     from tilecast.plans.jobs import write_documents
 
-    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/documents-{uuid.uuid4().hex}"
+    folder = new_folder(spark, "documents")
     write_documents(chart_documents(spark, base_dir), folder)
     return read_documents(spark, folder)
 

@@ -77,6 +77,23 @@ def test_a_large_family_is_one_group(spark):
     assert {(r.group_id, r.group_size) for r in found} == {(0, 2000)}
 
 
+def test_links_at_the_threshold_are_found(spark):
+    """Made-up pairs of texts with a similarity from 0.8 to 0.85: a lost one would stay two groups."""
+    rng = random.Random(80)
+    texts = []
+    while len(texts) < 1200:
+        one = [f"v{rng.randrange(50000)}" for _ in range(rng.randint(120, 400))]
+        other = list(one)
+        for at in rng.sample(range(len(one)), max(1, round(len(one) * rng.uniform(0.018, 0.03)))):
+            other[at] = "edit"
+        if 0.8 <= similarity(" ".join(one), " ".join(other)) < 0.85:
+            texts += [" ".join(one), " ".join(other)]
+    found = nd.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    group = {r.doc_id: r.group_id for r in found}
+    assert sum(group[k] == group[k + 1] for k in range(0, len(texts), 2)) >= 0.99 * len(texts) / 2
+    assert len(set(group.values())) >= len(texts) / 2
+
+
 def test_samples_estimate_similarity(docs):
     pairs = [(a, b) for _, a in docs[:60] for _, b in docs[:60] if a < b and similarity(a, b) > 0.5]
     assert pairs

@@ -14,15 +14,18 @@ from tilecast.llm.arrays import mix, rolling_hashes, split_words, text_slices, w
 from tilecast.operators.graph import connected_components
 
 SHINGLE, SIMILARITY = 5, 0.8
-#: Samples of a document. Wide bands find links at the threshold; narrow ones keep them apart from chance hits.
-SAMPLES, BANDS = 160, ((6, 26), (10, 16))
+#: Samples of a document, in bands. A pair at the threshold shares a band with a probability of 0.996, one at 0.4 with 0.02.
+BAND_SAMPLES, BANDS = 8, 30
+SAMPLES = BAND_SAMPLES * BANDS
+#: Standard errors by which the samples of a pair may fall short of the threshold before it is passed over.
+DOUBT = 3
+#: Documents of a band that are compared at once.
+BLOCK = 128
 #: Cells that count documents by shingle. The mean count of a cell is a fixed small share of all
 #: documents at any corpus size, far below COMMON.
 LOG2_CELLS = 18
 #: Shingles in a smaller share of documents all weigh 1; one in every document weighs 1 - DAMPING.
 COMMON, DAMPING = 0.01, 0.25
-#: By how much the partners of a document in a band grow from round to round.
-REACH = 16
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -127,22 +130,24 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     Similarity is the weighted Jaccard similarity of word 5-grams in lower
     case, weighted by their count in the text and, mildly, by how few documents
-    have them. Bands of consistent weighted samples propose links, first from
-    each document to the smallest id of its bands. Then documents that share a
-    band but no group yet meet more and more partners, until every such pair is
-    checked. Pairs within a group need no check, so a large group costs little.
-    Each link between different texts is verified on the whole texts; equal
-    texts are linked directly.
-    `group_id` is the smallest id in the group.
+    have them. Equal texts are linked directly. For the others, bands of
+    consistent weighted samples propose links, in rounds:
+
+    1. Each document meets one other, the most central that it shares a band with. A family of
+       edited copies mostly joins its original here.
+    2. Documents that share a band but no group yet have their samples compared. Each then
+       meets the one that seems most alike.
+    3. After groups are found again, it meets all that the samples leave possible.
+
+    Every link is verified on the whole texts. `group_id` is the smallest id in the group.
 
     Needs doc_id and text. Returns one row per input row. Rows with a null id,
     and texts without a word, form no group: theirs is their own id.
     """
     idf = docs.sparkSession.sparkContext.broadcast(shingle_weights(docs))
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    starts = [(np.arange(k * size, (k + 1) * size) % SAMPLES, size) for size, n in BANDS for k in range(n)]
 
-    def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column(1)):
                 text, grams, weights = _weighted(part, idf.value)
@@ -150,40 +155,37 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                     continue
                 worded = np.unique(text)
                 found = _samples(text, grams, weights, len(part.ends) - 1)[worded]
-                keys = np.zeros((len(worded), len(starts)), np.uint64)
-                for k, (columns, _) in enumerate(starts):
-                    for column in columns:
-                        keys[:, k] = mix(keys[:, k] * np.uint64(31) + found[:, column] + np.uint64(k))
-                rows = pa.array(keys.view(np.int64).ravel())
-                offsets = pa.array(np.arange(len(worded) + 1, dtype=np.int32) * len(starts))
-                total = pa.array(np.bincount(text, weights)[worded])
+                keys = np.zeros((len(worded), BANDS), np.uint64)
+                for column in range(BAND_SAMPLES):  # far apart, since an empty bin repeats its neighbour
+                    keys = mix(keys * np.uint64(31) + found[:, column * BANDS : (column + 1) * BANDS] + np.arange(BANDS, dtype=np.uint64))
+                offsets = pa.array(np.arange(len(worded) + 1, dtype=np.int32) * BANDS)
                 chosen = batch.slice(part.row, len(part.ends) - 1).take(pa.array(worded))
                 yield pa.RecordBatch.from_arrays(
-                    [chosen.column(0), chosen.column(2), chosen.column(3), pa.ListArray.from_arrays(offsets, rows), total],
-                    ["doc_id", "low", "high", "bands", "weight"],
+                    [
+                        chosen.column(0), chosen.column(2), chosen.column(3),
+                        pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64).ravel())),
+                        pa.array([row.tobytes() for row in found.astype(np.uint8)], pa.binary()),
+                        pa.array(np.bincount(text)[worded].astype(np.int32)),
+                    ],
+                    ["doc_id", "low", "high", "bands", "sketch", "shingles"],
                 )
 
     marked = texts.select("doc_id", "text", F.xxhash64("text").alias("low"), F.xxhash64(F.lit(1), "text").alias("high"))
-    signed = materialize(marked.mapInArrow(bands, "doc_id bigint, low bigint, high bigint, bands array<bigint>, weight double"))
-    first = signed.groupBy("low", "high").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
-    first = materialize(first)
-    copies = signed.join(first.where("n > 1"), ["low", "high"]).where("doc_id != first").selectExpr("doc_id a", "first b")
-    different = signed.join(first, (signed["low"] == first["low"]) & (signed["high"] == first["high"]) & (F.col("doc_id") == F.col("first")))
-    rows = different.select("doc_id", "weight", F.explode("bands").alias("band"))
-    bands_of = rows.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = materialize(rows.join(bands_of, "band"))
-    largest = shared.agg(F.max("n")).first()[0] or 0
-    checked = materialize(shared.where("doc_id != leader").selectExpr("leader a", "doc_id b").distinct())
+    signed = materialize(marked.mapInArrow(sign, "doc_id bigint, low bigint, high bigint, bands array<bigint>, sketch binary, shingles int"))
+    first = materialize(signed.groupBy("low", "high").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")))
+    ids = signed.select("doc_id", "low", "high")
+    copies = ids.join(first.where("n > 1"), ["low", "high"]).where("doc_id != first").selectExpr("doc_id a", "first b")
+    different = signed.join(first.select(F.col("first").alias("doc_id"), "low", "high"), ["doc_id", "low", "high"])
+    rows = different.select("doc_id", F.explode("bands").alias("band"))
+    shared = materialize(rows.join(rows.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "band"))
+
+    checked = materialize(_central_partners(shared))
     links = materialize(copies.union(_verified(checked, texts, idf)))
     groups = materialize(connected_components(links))
-    reach = 1
-    while reach < largest:
-        reach *= REACH
-        pairs = materialize(_pairs_between_groups(shared, groups, reach).join(checked, ["a", "b"], "left_anti"))
-        if pairs.isEmpty():
-            continue
-        checked = checked.union(pairs)
+    for best_only in (True, False):
+        pairs = materialize(_likely_pairs(shared, groups, signed, best_only).join(checked, ["a", "b"], "left_anti"))
         found = materialize(_verified(pairs, texts, idf))
+        checked = checked.union(pairs)
         if not found.isEmpty():
             links = links.union(found)
             groups = materialize(connected_components(links))
@@ -196,24 +198,60 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_between_groups(shared: DataFrame, groups: DataFrame, reach: int) -> DataFrame:
-    """Pairs a < b of documents that share a band but no group, each with about `reach` partners a band.
+def _central_partners(shared: DataFrame) -> DataFrame:
+    """For each document one pair a < b: with the document of its bands that itself shares bands with the most others."""
+    met = shared.groupBy("doc_id").agg(F.struct(F.sum("n").alias("met"), (-F.col("doc_id")).alias("last")).alias("rank"))
+    leaders = shared.join(met, "doc_id").groupBy("band").agg(F.max("rank").alias("leader"))
+    best = shared.join(leaders, "band").where("doc_id != -leader.last").groupBy("doc_id").agg(F.max("leader").alias("leader"))
+    partner = -F.col("leader.last")
+    return best.select(F.least("doc_id", partner).alias("a"), F.greatest("doc_id", partner).alias("b")).distinct()
 
-    The largest group of a band is never paired with itself, so the rows grow
-    with the documents outside it. A band of at most `reach` documents gives all its pairs,
-    but for those whose total weights differ so much that they can't be similar enough.
+
+def _likely_pairs(shared: DataFrame, groups: DataFrame, signed: DataFrame, best_only: bool) -> DataFrame:
+    """Pairs a < b of documents that share a band but no group, and whose samples agree as often as similar texts' do.
+
+    The documents of a band are compared in blocks, so a large band takes many tasks, and only
+    pairs that may be links become rows. With `best_only`, each document gives no more than its likeliest one.
     """
     placed = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = materialize(placed.select("band", "doc_id", "n", "weight", F.coalesce("component", "doc_id").alias("component")))
-    parts = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("size"))
-    split = parts.groupBy("band").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
-    apart = materialize(placed.join(split.where("parts > 1"), "band"))
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    outside = apart.where("component != main").select("band", F.col("doc_id").alias("x"), F.col("component").alias("of_x"), F.col("weight").alias("weight_x"))
-    partners = apart.where(place * F.col("n") < reach).select("band", F.col("doc_id").alias("y"), F.col("component").alias("of_y"), F.col("weight").alias("weight_y"))
-    most = F.least("weight_x", "weight_y") / F.greatest("weight_x", "weight_y")  # no similarity is above it
-    met = outside.join(partners, "band").where((F.col("of_x") != F.col("of_y")) & (most >= SIMILARITY - 1e-6))
-    return met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    placed = materialize(placed.select("band", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")))
+    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("band")
+    apart = placed.join(mixed, "band").join(signed.select("doc_id", "sketch", "shingles"), "doc_id")
+    block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / BLOCK)).alias("block")
+    blocks = apart.groupBy("band", block).agg(F.collect_list(F.struct("doc_id", "component", "shingles", "sketch")).alias("docs"))
+    blocks = materialize(blocks)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = []
+            for column in (0, 1):
+                flat = batch.column(column).flatten()
+                sketches = np.frombuffer(b"".join(flat.field("sketch").to_pylist()), np.uint8).reshape(len(flat), -1)
+                ends = np.concatenate([[0], np.cumsum(batch.column(column).value_lengths().to_numpy())])
+                sides.append((ends, *(flat.field(c).to_numpy() for c in ("doc_id", "component", "shingles")), sketches))
+            for k in range(len(batch)):
+                x, y = ([part[ends[k] : ends[k + 1]] for part in rest] for ends, *rest in sides)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in _alike(x, y, best_only)], ["x", "y", "agree"])
+
+    x, y = (blocks.select("band", F.col("block").alias(f"block_{side}"), F.col("docs").alias(side)) for side in "xy")
+    both = x.join(y, "band").where("block_x <= block_y").select("x", "y")
+    found = both.mapInArrow(compare, "x bigint, y bigint, agree double")
+    if best_only:
+        found = found.union(found.select("y", "x", "agree")).groupBy("x").agg(F.max(F.struct("agree", "y"))["y"].alias("y"))
+    return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
+def _alike(x: list[np.ndarray], y: list[np.ndarray], best_only: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(id in x, id in y, share of equal samples) of the pairs of different components that may be links."""
+    agree = np.stack([(row == y[3]).sum(axis=1) for row in x[3]]) / SAMPLES
+    # as many samples tell of a text as it fills bins
+    full = SAMPLES * (1 - np.exp(-np.minimum(x[2][:, None], y[2]) / SAMPLES))
+    likely = (agree >= SIMILARITY - DOUBT * np.sqrt(SIMILARITY * (1 - SIMILARITY) / full)) & (x[1][:, None] != y[1])
+    if best_only:
+        agree = np.where(likely, agree, 0)
+        likely &= (agree == agree.max(axis=0)) | (agree == agree.max(axis=1, keepdims=True))
+    row, column = np.nonzero(likely)
+    return x[0][row], y[0][column], agree[row, column]
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, idf) -> DataFrame:
@@ -247,7 +285,8 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     gone = near_duplicate_groups(docs).where("group_id != doc_id").select(F.col("doc_id").alias("_gone")).distinct()
     names = docs.columns
     rest = docs.join(gone, docs["doc_id"].cast("long") == gone["_gone"], "left_anti")
-    return rest.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).select(*names)
+    text = "_" + max(names, key=len)  # a name that no column has
+    return rest.withColumn(text, F.xxhash64("text")).dropDuplicates(["doc_id", text]).select(*names)
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

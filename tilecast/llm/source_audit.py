@@ -25,7 +25,7 @@ SHARD_TERMS, PASS_BYTES = 1 << 16, 1 << 26
 #: Bytes of counters of a task; it passes its counts on before it would need more.
 COUNTER_BYTES = 1 << 26
 #: Cells of the table of shares that one task compares.
-TABLE_CELLS = 1 << 22
+TABLE_CELLS = 1 << 17
 _SCALE = 1_000_000_000
 
 

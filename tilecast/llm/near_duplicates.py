@@ -216,42 +216,51 @@ def _likely_pairs(shared: DataFrame, groups: DataFrame, signed: DataFrame, best_
     placed = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = materialize(placed.select("band", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("band")
-    apart = placed.join(mixed, "band").join(signed.select("doc_id", "sketch", "shingles"), "doc_id")
+    apart = placed.join(mixed, "band").join(signed.select("doc_id", "bands", "sketch", "shingles"), "doc_id")
     block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / BLOCK)).alias("block")
-    blocks = apart.groupBy("band", block).agg(F.collect_list(F.struct("doc_id", "component", "shingles", "sketch")).alias("docs"))
+    blocks = apart.groupBy("band", block).agg(F.collect_list(F.struct("doc_id", "component", "shingles", "sketch", "bands")).alias("docs"))
     blocks = materialize(blocks)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = []
+            sides, band = [], batch.column(2).to_numpy()
             for column in (0, 1):
                 flat = batch.column(column).flatten()
                 sketches = np.frombuffer(b"".join(flat.field("sketch").to_pylist()), np.uint8).reshape(len(flat), -1)
                 ends = np.concatenate([[0], np.cumsum(batch.column(column).value_lengths().to_numpy())])
-                sides.append((ends, *(flat.field(c).to_numpy() for c in ("doc_id", "component", "shingles")), sketches))
+                bands = flat.field("bands").flatten().to_numpy().reshape(len(flat), -1)
+                sides.append((ends, *(flat.field(c).to_numpy() for c in ("doc_id", "component", "shingles")), sketches, bands))
+            found = []
             for k in range(len(batch)):
                 x, y = ([part[ends[k] : ends[k + 1]] for part in rest] for ends, *rest in sides)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in _alike(x, y, best_only)], ["x", "y", "agree"])
+                row, column, agree = _alike(x, y)
+                first = np.argmax(x[4][row] == y[4][column], axis=1)  # a pair counts in the first of its bands
+                here = x[4][row, first] == band[k]
+                found.append((x[0][row[here]], y[0][column[here]], agree[here]))
+            a, b, agree = map(np.concatenate, zip(*found)) if found else [np.zeros(0, np.int64)] * 3
+            if best_only:
+                a, b, agree = np.concatenate([a, b]), np.concatenate([b, a]), np.tile(agree, 2)
+                order = np.lexsort([b, agree, a])[::-1]
+                best = order[np.append(True, np.diff(a[order]) != 0)[: len(order)]]
+                a, b, agree = a[best], b[best], agree[best]
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(agree.astype(float))], ["x", "y", "agree"])
 
     x, y = (blocks.select("band", F.col("block").alias(f"block_{side}"), F.col("docs").alias(side)) for side in "xy")
-    both = x.join(y, "band").where("block_x <= block_y").select("x", "y")
+    both = x.join(y, "band").where("block_x <= block_y").select("x", "y", "band")
     found = both.mapInArrow(compare, "x bigint, y bigint, agree double")
     if best_only:
-        found = found.union(found.select("y", "x", "agree")).groupBy("x").agg(F.max(F.struct("agree", "y"))["y"].alias("y"))
+        found = found.groupBy("x").agg(F.max(F.struct("agree", "y"))["y"].alias("y"))
     return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
-def _alike(x: list[np.ndarray], y: list[np.ndarray], best_only: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(id in x, id in y, share of equal samples) of the pairs of different components that may be links."""
+def _alike(x: list[np.ndarray], y: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(place in x, place in y, share of equal samples) of the pairs of different components that may be links."""
     agree = np.stack([(row == y[3]).sum(axis=1) for row in x[3]]) / SAMPLES
     # as many samples tell of a text as it fills bins
     full = SAMPLES * (1 - np.exp(-np.minimum(x[2][:, None], y[2]) / SAMPLES))
     likely = (agree >= SIMILARITY - DOUBT * np.sqrt(SIMILARITY * (1 - SIMILARITY) / full)) & (x[1][:, None] != y[1])
-    if best_only:
-        agree = np.where(likely, agree, 0)
-        likely &= (agree == agree.max(axis=0)) | (agree == agree.max(axis=1, keepdims=True))
     row, column = np.nonzero(likely)
-    return x[0][row], y[0][column], agree[row, column]
+    return row, column, agree[row, column]
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, idf) -> DataFrame:

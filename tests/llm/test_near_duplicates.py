@@ -101,9 +101,10 @@ def test_samples_estimate_similarity(docs):
     errors = []
     for pair in pairs:
         part = next(text_slices(pa.array(pair)))
-        x, y = nd._samples(*nd._weighted(part, idf), 2)
-        errors.append((x == y).mean() - similarity(*pair))
-    assert abs(np.mean(errors)) < 0.05
+        (x, y), (u, v) = nd._samples(*nd._weighted(part, idf), 2)
+        in_bins = ((u == v) & (u > 0)).sum() / ((u > 0) | (v > 0)).sum()
+        errors.append([(x == y).mean() - similarity(*pair), in_bins - similarity(*pair)])
+    assert (np.abs(np.mean(errors, axis=0)) < 0.05).all()
 
 
 def test_empty_table(spark):

@@ -93,12 +93,12 @@ def _uniform(x: np.ndarray, salt: int) -> np.ndarray:
     return ((mix(x ^ np.uint64(salt * 0x9E3779B97F4A7C15 % 2**64)) >> np.uint64(11)) + np.uint64(1)) * 2.0**-53
 
 
-def _samples(text: np.ndarray, grams: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
-    """SAMPLES consistent weighted samples of each of the n texts.
+def _samples(text: np.ndarray, grams: np.ndarray, weights: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """SAMPLES consistent weighted samples of each of the n texts, and a sketch with one byte for each bin.
 
     A shingle competes in one bin, chosen by its hash, so each is drawn for
     once. Two texts agree in a bin with the probability of their weighted
-    Jaccard similarity. An empty bin takes the sample of the next full one.
+    Jaccard similarity. An empty bin takes the sample of the next full one. It is 0 in the sketch.
     """
     bins = text * SAMPLES + (mix(grams) % np.uint64(SAMPLES)).astype(np.int64)
     r = -np.log(_uniform(grams, 1) * _uniform(grams, 2))
@@ -117,7 +117,8 @@ def _samples(text: np.ndarray, grams: np.ndarray, weights: np.ndarray, n: int) -
     source = (2 * SAMPLES - 1 - np.maximum.accumulate(at, axis=1)[:, ::-1])[:, :SAMPLES]
     source = np.where(source < 2 * SAMPLES, source, 0)
     away = (source - np.arange(SAMPLES)).astype(np.uint64)
-    return mix(np.take_along_axis(values.reshape(n, SAMPLES), source % SAMPLES, axis=1) + away)
+    sketch = np.where(full, values % np.uint64(255) + np.uint64(1), np.uint64(0)).astype(np.uint8).reshape(n, SAMPLES)
+    return mix(np.take_along_axis(values.reshape(n, SAMPLES), source % SAMPLES, axis=1) + away), sketch
 
 
 def _weighted(part, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -154,7 +155,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                 if not len(text):
                     continue
                 worded = np.unique(text)
-                found = _samples(text, grams, weights, len(part.ends) - 1)[worded]
+                found, sketches = (x[worded] for x in _samples(text, grams, weights, len(part.ends) - 1))
                 keys = np.zeros((len(worded), BANDS), np.uint64)
                 for column in range(BAND_SAMPLES):  # far apart, since an empty bin repeats its neighbour
                     keys = mix(keys * np.uint64(31) + found[:, column * BANDS : (column + 1) * BANDS] + np.arange(BANDS, dtype=np.uint64))
@@ -164,7 +165,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                     [
                         chosen.column(0), chosen.column(2), chosen.column(3),
                         pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64).ravel())),
-                        pa.array([row.tobytes() for row in found.astype(np.uint8)], pa.binary()),
+                        pa.array([row.tobytes() for row in sketches], pa.binary()),
                         pa.array(np.bincount(text)[worded].astype(np.int32)),
                     ],
                     ["doc_id", "low", "high", "bands", "sketch", "shingles"],
@@ -255,10 +256,13 @@ def _likely_pairs(shared: DataFrame, groups: DataFrame, signed: DataFrame, best_
 
 def _alike(x: list[np.ndarray], y: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(place in x, place in y, share of equal samples) of the pairs of different components that may be links."""
-    agree = np.stack([(row == y[3]).sum(axis=1) for row in x[3]]) / SAMPLES
-    # as many samples tell of a text as it fills bins
-    full = SAMPLES * (1 - np.exp(-np.minimum(x[2][:, None], y[2]) / SAMPLES))
-    likely = (agree >= SIMILARITY - DOUBT * np.sqrt(SIMILARITY * (1 - SIMILARITY) / full)) & (x[1][:, None] != y[1])
+    equal = np.stack([((row == y[3]) & (row > 0)).sum(axis=1) for row in x[3]])
+    filled = np.stack([((row > 0) | (y[3] > 0)).sum(axis=1) for row in x[3]])
+    agree = equal / filled
+    # bins sample without replacement: the more of the shingles they hold, the surer they are
+    shingles = np.maximum(np.maximum(x[2][:, None], y[2]), filled)
+    error = np.sqrt(SIMILARITY * (1 - SIMILARITY) / filled * (1 - filled / (shingles + 1)))
+    likely = (agree >= SIMILARITY - DOUBT * error - 1 / filled) & (x[1][:, None] != y[1])
     row, column = np.nonzero(likely)
     return row, column, agree[row, column]
 

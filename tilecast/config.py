@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def local_session(app_name: str = "tilecast", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -51,7 +54,19 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df):
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` in ``folder``. Its shuffle files go as soon as it is written, since nothing reads them again."""
+    spark = df.sparkSession
+    before = spark.conf.get(_CLEANUP_CONF, "false")
+    spark.conf.set(_CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(_CLEANUP_CONF, before)
+    return spark.read.parquet(folder)
+
+
+def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet into the shared checkpoint folder and read it back from there.
 
     Used for compact intermediate tables that several later steps read: they are
@@ -59,7 +74,15 @@ def materialize(df):
     see different rows, and Spark plans later joins with the true file size
     (a checkpointed RDD would carry inherited, often absurd, size estimates).
     """
-    spark = df.sparkSession
-    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(folder)
-    return spark.read.parquet(folder)
+    return _written(df, new_folder(df.sparkSession, "tables/table"))
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` whose tables are removed at the end of the block; write what must outlast it with the other."""
+    root = new_folder(spark, "tables/passing")
+    try:
+        yield lambda df: _written(df, f"{root}/{uuid.uuid4().hex}")
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

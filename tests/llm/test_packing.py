@@ -30,6 +30,14 @@ def test_ids_equal_the_tokenizer(vocabulary, tokenizer):
         assert got == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("run", [" ", "\n", "\t ", "x"])
+def test_very_long_runs(vocabulary, tokenizer, run):
+    """A run of over a million characters without a break has the tokenizer's ids, too."""
+    text = f"a b{run * 1_200_000}c d"
+    got = np.frombuffer(packing.Encoder(open(vocabulary, encoding="utf-8").read()).encode(text), "<u4")
+    assert np.array_equal(got, tokenizer.encode(text, add_special_tokens=False).ids)
+
+
 def test_cuts_are_the_cheapest():
     rng = np.random.default_rng(2)
     for _ in range(50):

@@ -22,6 +22,8 @@ STRIDE = 64
 #: Tokens that are planned together.
 BLOCK = 1 << 19
 _CACHED = 300_000
+#: From so many characters on, a chunk without a break is left to the slower library, which needs no deep stack.
+_LONG_CHUNK = 100_000
 
 _SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space with the word after it. No token crosses from a word into white space.
@@ -42,6 +44,7 @@ class Encoder(dict):
     def __init__(self, tokenizer_json: str):
         import tiktoken
 
+        self._json, self._tokenizer = tokenizer_json, None
         vocabulary = json.loads(tokenizer_json)["model"]["vocab"]
         self._added = {t["content"]: t["id"] for t in json.loads(tokenizer_json).get("added_tokens", [])}
         self._split = re.compile("|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or r"(?!)")
@@ -55,13 +58,21 @@ class Encoder(dict):
             self.opens[k] = token[:1].isspace()
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self._encode(chunk), "<u4").tobytes()
+        encode = self._encode if len(chunk) < _LONG_CHUNK else self._encode_long
+        ids = np.array(encode(chunk), "<u4").tobytes()
         if len(chunk) < 40:
             if len(self) >= _CACHED:
                 self.clear()
             self[chunk] = ids
         return ids
 
+    def _encode_long(self, chunk: str) -> list[int]:
+        if self._tokenizer is None:
+            from tokenizers import Tokenizer
+
+            self._tokenizer = Tokenizer.from_str(self._json)
+        return self._tokenizer.encode(chunk, add_special_tokens=False).ids
+
     def encode(self, text: str) -> bytes:
         """The ids of a text. Tokens added to the vocabulary have their own id and part the text."""
         ids, at = [], 0

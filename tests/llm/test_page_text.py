@@ -1,6 +1,6 @@
 import pytest
 
-from tilecast.llm.page_text import host_templates, main_text
+from tilecast.llm.page_text import blocks, host_templates, main_text
 
 # made-up pages
 ARTICLE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
@@ -55,5 +55,44 @@ def test_copies_of_one_article_keep_their_text(spark):
     assert {r.text for r in main_text(rows(spark, pages)).collect()} == {"Head\n\nText"}
 
 
+def test_longer_names_set_parts_aside(spark):
+    cases = {
+        '<main><h1>Title</h1><p>Text</p><div class="comments-area"><p>Nice!</div><div class="ad-slot">Buy</div><div id="x" class="cookie-banner">OK?</div></main>': "Title\n\nText",
+        '<div class="page_sidebar_left"><h1>Title</h1><p>Text</p><div class="post__share">Share</div></div><div>More</div>': "Title\n\nText\n\nMore",
+        '<article><div class="text has-sidebar"><p>Text</div><div class="ad-slot">Buy</div></article>': "Text",
+        '<article><div class="share-text"><p>All of it</div></article>': "All of it",
+        '<article><p>One<div id="ad-hoc-networks">Two</div></article>': "One\n\nTwo",
+    }
+    got = {r.page_id: r.text for r in main_text(rows(spark, [(f"http://h{k}/", h) for k, h in enumerate(cases)])).collect()}
+    assert [got[k] for k in range(len(cases))] == list(cases.values())
+
+
+def test_stray_quotes_and_formulas(spark):
+    cases = {
+        "<p>one</p><a title=it's>link</a><p>two</p><p>don't</p><p>five</p>": "one\n\nlink\n\ntwo\n\ndon't\n\nfive",
+        "<p title=\"a>b\" lang='x>'>one</p><p \">two</p><p class=\">three": "one\n\ntwo\n\nthree",
+        "<article><p>If <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x=2</annotation></semantics></math>, stop": "If x=2, stop",
+    }
+    got = {r.page_id: r.text for r in main_text(rows(spark, [(f"http://h{k}/", h) for k, h in enumerate(cases)])).collect()}
+    assert [got[k] for k in range(len(cases))] == list(cases.values())
+
+
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<div>{}</div>"])
+def test_articles_keep_the_headings_they_share(spark, around):
+    def page(k):
+        return around.format(
+            f"<p>Welcome</p><h1>Story {k}</h1><h2>Background</h2><p>Text {k}</p><div><p>Join our club</p></div>"
+            f"<h2>Sources</h2><p>Book {k}</p><h2>Opinions</h2><p>All rights reserved</p>"
+        )
+
+    got = {r.page_id: r.text for r in main_text(rows(spark, [(f"http://a.example/{k}", page(k)) for k in range(30)])).collect()}
+    assert got == {k: f"Story {k}\n\nBackground\n\nText {k}\n\nSources\n\nBook {k}" for k in range(30)}
+
+
+def test_deep_nesting_stays_small():
+    found = blocks("<div>x" * 20000)
+    assert len(found) == 20000 and max(len(b.path) for b in found) == 16
+
+
 def test_empty_table(spark):
     assert main_text(rows(spark, [("a", "b")]).limit(0)).count() == 0

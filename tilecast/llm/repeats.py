@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilecast.config import materialize
+from tilecast.config import materialize, passing_tables
 from tilecast.llm.arrays import Runs, Slice, mix, text_slices
 from tilecast.llm.sketch import repeat_sketch
 
@@ -86,7 +86,7 @@ def _runs(texts: DataFrame, unit: Unit) -> DataFrame:
                     [pa.array(x) for x in (anchor.view(np.int64), run.view(np.int64), ids[row], place)], OWNER_KEYS
                 )
 
-    return materialize(texts.mapInArrow(find, RUN))
+    return texts.mapInArrow(find, RUN)
 
 
 def repeated_windows(
@@ -99,28 +99,40 @@ def repeated_windows(
     the owners whose windows may occur in other runs and returns anchor, run
     and mask for those that do.
     """
-    runs = _runs(texts, unit)
-    owners = runs.groupBy("anchor", "run").agg(
-        F.min(F.struct("doc_id", "place")).alias("owner"), F.count(F.lit(1)).alias("copies")
-    )
-    owners = materialize(owners.select("anchor", "run", "owner.*", "copies"))
-    shared = owners.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants")).where("variants > 1")
-    partly = resolve(owners.drop("copies").join(shared, "anchor"), texts)
-    verdicts = materialize(  # so that the join with the runs can split a frequent run
-        owners.join(partly, ["anchor", "run"], "left")
-        .where((F.col("copies") > 1) | F.col("mask").isNotNull())
-        .select("anchor", "run", F.struct("doc_id", "place").alias("owner"), F.coalesce("mask", F.lit(0)).alias("mask"))
-    )
-    at = F.struct("doc_id", "place") if unit.within_text else F.col("doc_id")
-    first = F.col("owner") if unit.within_text else F.col("owner.doc_id")
-    all_windows = F.expr(f"shiftrightunsigned(-1L, 64 - cast(place & {MAX_RUN} as int))")
-    return (
-        runs.join(verdicts, ["anchor", "run"])
-        .select("doc_id", "place", F.when(at > first, all_windows).otherwise(F.col("mask")).alias("mask"))
-        .where("mask != 0")
-        .groupBy("doc_id", copy_of(F.col("place")).alias("copy"))
-        .agg(F.collect_list(F.struct("place", "mask")).alias("repeats"))
-    )
+    with passing_tables(texts.sparkSession) as write:
+        runs = write(_runs(texts, unit))
+        at = F.struct("doc_id", "place") if unit.within_text else F.col("doc_id")
+        verdicts = _verdicts(runs, texts, resolve, write)
+        first = F.col("owner") if unit.within_text else F.col("owner.doc_id")
+        all_windows = F.expr(f"shiftrightunsigned(-1L, 64 - cast(place & {MAX_RUN} as int))")
+        return materialize(
+            runs.join(verdicts, ["anchor", "run"])
+            .select("doc_id", "place", F.when(at > first, all_windows).otherwise(F.col("mask")).alias("mask"))
+            .where("mask != 0")
+            .groupBy("doc_id", copy_of(F.col("place")).alias("copy"))
+            .agg(F.collect_list(F.struct("place", "mask")).alias("repeats"))
+        )
+
+
+def _verdicts(
+    runs: DataFrame,
+    texts: DataFrame,
+    resolve: Callable[[DataFrame, DataFrame], DataFrame],
+    write: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """anchor, run, owner and mask of the runs with windows that occur earlier."""
+    with passing_tables(texts.sparkSession) as write_owners:
+        owners = runs.groupBy("anchor", "run").agg(
+            F.min(F.struct("doc_id", "place")).alias("owner"), F.count(F.lit(1)).alias("copies")
+        )
+        owners = write_owners(owners.select("anchor", "run", "owner.*", "copies"))
+        shared = owners.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants")).where("variants > 1")
+        partly = resolve(owners.drop("copies").join(shared, "anchor"), texts)
+        return write(  # so that the join with the runs can split a frequent run
+            owners.join(partly, ["anchor", "run"], "left")
+            .where((F.col("copies") > 1) | F.col("mask").isNotNull())
+            .select("anchor", "run", F.struct("doc_id", "place").alias("owner"), F.coalesce("mask", F.lit(0)).alias("mask"))
+        )
 
 
 def owners_by_text(owners: DataFrame, texts: DataFrame, *columns: str) -> DataFrame:

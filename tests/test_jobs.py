@@ -35,6 +35,45 @@ def test_landing_takes_up_later_files(spark, data_dir):
     assert reasons <= {"null_id", "conflicting_version"}
 
 
+def test_rewritten_and_half_landed_files_land_whole(spark):
+    src, out = tempfile.mkdtemp(prefix="tilecast-source-"), tempfile.mkdtemp(prefix="tilecast-ingest-")
+    rows = make_tables(spark, [(1, k, f"v{k}", None) for k in range(1, 9)], []).chart_rows
+
+    def put(frame):
+        """The frame as one file that always has the same name."""
+        new = tempfile.mkdtemp(prefix="tilecast-new-")
+        frame.coalesce(1).write.mode("overwrite").parquet(new)
+        os.replace(next(f"{new}/{f}" for f in os.listdir(new) if f.startswith("part-")), f"{src}/chart_rows.parquet")
+
+    def landed():
+        return sorted(r.id for r in jobs.ingest_rows_job(spark, src, out).collect())
+
+    put(rows.where("id < 4"))
+    assert landed() == [1, 2, 3]
+    put(rows.where("id > 1 AND id < 6"))
+    assert landed() == [1, 2, 3, 4, 5]
+    put(rows)
+    before = set(os.listdir(f"{out}/states"))
+    landed()
+    (last,) = set(os.listdir(f"{out}/states")) - before
+    os.replace(f"{out}/states/{last}/_SUCCESS", f"{out}/stopped")  # as if the run had stopped while it wrote the states
+    assert landed() == list(range(1, 9))
+    assert len(os.listdir(f"{out}/states")) == len(before) + 2
+
+
+def test_rows_that_land_after_a_later_change_of_options_are_drawn(spark):
+    out, days = tempfile.mkdtemp(prefix="tilecast-marks-"), [T0 + dt.timedelta(days=k) for k in range(3)]
+    first, late = (1, 1, "a", None, 1, days[0]), (1, 2, "b", None, 2, days[1])
+    drawn = []
+    for rows in ([first], [first, late], [first, late]):
+        src = tempfile.mkdtemp(prefix="tilecast-source-")
+        tables = make_tables(spark, rows, [spec(1, updated_at=days[2])])
+        for name in ("chart_rows", "chart_specs", "color_sets", "colors"):
+            getattr(tables, name).write.parquet(f"{src}/{name}.parquet")
+        drawn.append([r.html.count("<rect") for r in jobs.incremental_render_job(spark, src, out).collect()])
+    assert drawn == [[1], [2], []]
+
+
 def test_interrupted_watermark_leaves_the_last_one(spark):
     out = tempfile.mkdtemp(prefix="tilecast-mark-")
     os.makedirs(f"{out}/_since/_temporary/0")  # what a stopped first write leaves

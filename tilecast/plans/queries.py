@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilecast.config import new_folder
@@ -190,18 +190,21 @@ INCREMENTAL_SINCE = dt.datetime(2026, 6, 1, tzinfo=UTC)
 AS_OF_CUTOFF = dt.datetime(2026, 5, 1, tzinfo=UTC)
 
 
-def changed_charts(tables: ChartTables, since) -> DataFrame:
-    """Chart ids with rows landed or a configuration changed after ``since``."""
-    ts = F.lit(since).cast("timestamp")
-    landed = tables.chart_rows.where(F.col("loaded_at") > ts).select("chart_id")
-    configured = tables.chart_specs.where(F.col("updated_at") > ts).select("chart_id")
+def changed_charts(tables: ChartTables, landed_since, configured_since) -> DataFrame:
+    """Chart ids with rows landed or a configuration changed after the given times. None stands for any time."""
+
+    def after(column: str, since) -> Column:
+        return F.lit(True) if since is None else F.col(column) > F.lit(since).cast("timestamp")
+
+    landed = tables.chart_rows.where(after("loaded_at", landed_since)).select("chart_id")
+    configured = tables.chart_specs.where(after("updated_at", configured_since)).select("chart_id")
     return landed.unionByName(configured).distinct()
 
 
 def incremental_render(spark: SparkSession, base_dir: str, since=INCREMENTAL_SINCE) -> DataFrame:
     """Documents of the charts changed after ``since``, over all of their rows."""
     t = _tables(spark, base_dir)
-    return ChartPipeline(t, charts=changed_charts(t, since)).documents()
+    return ChartPipeline(t, charts=changed_charts(t, since, since)).documents()
 
 
 def render_as_of(spark: SparkSession, base_dir: str, cutoff=AS_OF_CUTOFF) -> DataFrame:

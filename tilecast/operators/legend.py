@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tilecast.config import materialize, passing_tables
+from tilecast.functions.ranking import rank_within
 from tilecast.functions.text import is_hex_color
 
 #: Distance below which two legend colors are hard to tell apart.
@@ -80,3 +82,38 @@ def palette_contrast(entries: DataFrame, limit: float = TOO_CLOSE) -> DataFrame:
     b = named.select("chart_id", F.col("slot").alias("slot_b"), F.col("color").alias("color_b"), F.lower("color").alias("second"))
     found = a.join(close, "first").join(b, ["chart_id", "second"]).where("slot_b IS NULL OR slot_a < slot_b")
     return found.select("chart_id", "slot_a", "slot_b", "color_a", "color_b", "distance")
+
+
+def shared_slots(top: DataFrame, catalog: DataFrame) -> DataFrame:
+    """value, n_charts, slot, color: one slot per value of ``top`` (chart_id, value) on all charts.
+
+    Values of one chart have different slots. Values are served by the number
+    of their charts, then by text, NULL last, and each gets the lowest slot that no value
+    served before it has on any of its charts. Colors are those of the usable set with the most.
+
+    All values choose at once, from what the ones before them hold at the time, and choose again until
+    nothing changes. The first values are right at once, and each round settles at least those that wait for settled
+    ones only, so the result is that of serving them one by one. A chart has no more values here than its palette has
+    slots, and what a value on many charts must avoid is gathered as a set of slots.
+    """
+    members = top.select("chart_id", "value").withColumn("key", F.struct(F.col("value").isNull(), F.coalesce("value", F.lit(""))))
+    charts = members.groupBy("key").agg(F.first("value").alias("value"), F.count(F.lit(1)).alias("n_charts"))
+    values = materialize(rank_within(charts, [], [F.col("n_charts").desc(), F.col("key")], name="turn"))
+    on_chart = Window.partitionBy("chart_id").orderBy("turn")
+    with passing_tables(top.sparkSession) as write:
+        placed = write(members.join(values, "key").select("chart_id", "turn", F.row_number().over(on_chart).cast("long").alias("slot")))
+        held = write(placed.groupBy("turn").agg(F.max("slot").alias("slot")))
+        members = placed.drop("slot")
+        before = F.collect_set("slot").over(on_chart.rowsBetween(Window.unboundedPreceding, -1))
+        free = F.array_except(F.sequence(F.lit(1).cast("long"), F.size("taken") + F.lit(1).cast("long")), "taken")
+        while True:
+            avoided = members.join(held, "turn").withColumn("before", before).select("turn", "slot", F.explode_outer("before").alias("taken"))
+            chosen = avoided.groupBy("turn").agg(F.first("slot").alias("last"), F.collect_set("taken").alias("taken"))
+            held = write(chosen.select("turn", "last", F.array_min(free).alias("slot")))
+            if held.where("slot != last").isEmpty():
+                break
+            held = held.drop("last")
+        slots = materialize(held.select("turn", "slot"))
+    largest = catalog.orderBy(F.col("n_colors").desc(), "color_set_id").limit(1)
+    colors = largest.select(F.posexplode("colors").alias("at", "color")).select((F.col("at") + 1).cast("long").alias("slot"), "color")
+    return values.join(slots, "turn").join(colors, "slot", "left").select("value", "n_charts", "slot", "color")

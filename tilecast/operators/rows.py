@@ -26,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tilecast.config import materialize
 from tilecast.functions.text import blank_to_null
 
 KEY = ["chart_id", "id"]
@@ -138,3 +139,21 @@ def quarantined_rows(chart_rows: DataFrame) -> DataFrame:
 def rows_as_of(chart_rows: DataFrame, cutoff) -> DataFrame:
     """Landed rows visible at ``cutoff`` (loaded_at <= cutoff); the filter reaches the Parquet scan."""
     return chart_rows.where(F.col("loaded_at") <= F.lit(cutoff).cast("timestamp"))
+
+
+def withdrawal_changes(chart_rows: DataFrame, batch_id: int) -> DataFrame:
+    """chart_id, id, change, value, url of the positions whose clean row differs without the batch.
+
+    'removed': there is none without the batch. 'added': there was none because of the batch's conflict.
+    'changed': value or url differs; both are those without the batch. Only positions
+    that the batch has rows for are resolved, once for the batch and once for the others.
+    """
+    of_batch = F.col("batch_id") == batch_id
+    touched = chart_rows.where(of_batch & F.col("id").isNotNull()).select(*KEY).distinct()
+    rows = chart_rows.join(touched, KEY, "left_semi").withColumn("withdrawn", of_batch)
+    states = materialize(version_state(rows, by=["withdrawn"]))
+    before = current_rows(merge_states(states.drop("withdrawn"))).select(*KEY, F.struct("value", "url").alias("before"))
+    after = current_rows(states.where("NOT withdrawn")).select(*KEY, F.struct("value", "url").alias("after"))
+    change = F.when(F.col("after").isNull(), "removed").when(F.col("before").isNull(), "added").otherwise("changed")
+    differs = before.join(after, KEY, "full").where(~F.col("before").eqNullSafe(F.col("after")))
+    return differs.select(*KEY, change.alias("change"), "after.value", "after.url")

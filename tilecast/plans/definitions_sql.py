@@ -864,6 +864,75 @@ select chart, id, o_orderkey, value, case when rank <= 19 then rank end as slot,
 from ranked, palette
 """
 
+def _landed_by(sql: str, day: str) -> str:
+    """The same definition over the rows landed by the start of that day."""
+    return sql.replace("from chart_rows\n", f"from chart_rows where loaded_at <= timestamptz '{day} 00:00:00+00'\n", 1)
+
+
+DOCUMENT_PATCHES_SQL = f"""
+with before_fragments as ({_landed_by(FRAGMENTS_SQL, '2026-05-01')}),
+after_fragments as ({_landed_by(FRAGMENTS_SQL, '2026-06-01')})
+select coalesce(a.chart_id, b.chart_id) as chart_id, coalesce(a.section, b.section) as section, coalesce(a.seq, b.seq) as seq,
+       case when a.chart_id is null then 'removed' when b.chart_id is null then 'added' else 'changed' end as change, a.markup
+from before_fragments b full join after_fragments a on a.chart_id = b.chart_id and a.section = b.section and a.seq = b.seq
+where a.chart_id is null or b.chart_id is null or a.markup is distinct from b.markup
+"""
+
+WITHDRAWN_BATCH_SQL = f"""
+with faulty as (select batch_id from chart_rows group by batch_id order by count(*) desc, batch_id limit 1),
+all_rows as ({CLEAN_ROWS_SQL}),
+other_rows as ({CLEAN_ROWS_SQL.replace("from chart_rows" + chr(10), "from chart_rows where batch_id <> (select batch_id from faulty)" + chr(10), 1)})
+select coalesce(a.chart_id, o.chart_id) as chart_id, coalesce(a.id, o.id) as id,
+       case when o.chart_id is null then 'removed' when a.chart_id is null then 'added' else 'changed' end as change, o.value, o.url
+from all_rows a full join other_rows o on a.chart_id = o.chart_id and a.id = o.id
+where a.chart_id is null or o.chart_id is null or a.value is distinct from o.value or a.url is distinct from o.url
+"""
+
+ZOOM_TILES_SQL = f"""
+with painted as ({COLORED_ROWS_SQL}), places as ({GRID_LAYOUT_SQL}),
+zoomed as (
+    select p.chart_id, level, p.grid_col >> level as tile_col, p.grid_row >> level as tile_row,
+           case when not c.is_other then c.slot end as slot, c.fill
+    from painted c join places p on c.chart_id = p.chart_id and c.id = p.id, range(1, 40) r(level)
+),
+entries as (
+    select chart_id, level, tile_col, tile_row, slot, fill, count(*) as n
+    from zoomed group by all
+),
+placed as (
+    select *, row_number() over (t order by n desc, slot nulls last) as place, sum(n) over t as n_cells
+    from entries window t as (partition by chart_id, level, tile_col, tile_row)
+),
+last_level as (
+    select chart_id, min(level) as last from (select chart_id, level from placed where place = 1 group by chart_id, level having count(*) <= 4) group by chart_id
+)
+select e.chart_id, e.level, e.tile_col, e.tile_row, e.n_cells::bigint as n_cells, e.slot, e.fill, e.n as n_leading
+from placed e join last_level l on e.chart_id = l.chart_id and e.level <= l.last where e.place = 1
+"""
+
+_BUSINESS_COLUMNS = {
+    "customer": "c_custkey c_name c_nationkey c_acctbal c_mktsegment",
+    "supplier": "s_suppkey s_name s_nationkey s_acctbal",
+    "part": "p_partkey p_name p_brand p_type p_size p_retailprice",
+    "orders": "o_orderkey o_custkey o_orderstatus o_totalprice o_orderdate o_orderpriority",
+    "lineitem": "l_orderkey l_partkey l_suppkey l_linenumber l_quantity l_extendedprice l_discount l_tax l_returnflag l_linestatus l_shipdate",
+    "events": "event_id ts user_id event_type value props",
+}
+
+
+def _column_profile(table: str, column: str) -> str:
+    return f"""
+select '{table}' as table_name, '{column}' as column_name, coalesce(sum(n), 0)::bigint as n_rows,
+       coalesce(sum(n) filter (where v is null), 0)::bigint as n_null, count(*) as n_values,
+       coalesce(sum(n) filter (where place <= 19), 0)::bigint as n_colored, sum(n) filter (where place <= 19) / sum(n) as colored_share
+from (
+    select v, count(*) as n, row_number() over (order by count(*) desc) as place
+    from (select case when {column}::varchar <> '' then {column} end as v from {table}) group by v
+)"""
+
+
+CATEGORY_CANDIDATES_SQL = " union all ".join(_column_profile(t, c) for t, columns in _BUSINESS_COLUMNS.items() for c in columns.split())
+
 # --- streaming results (the final state equals the batch definitions) ------------------------
 
 STREAM_VALUE_COUNTS_SQL = f"""

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from tilecast.config import new_folder
 from tilecast.operators import catalog as catalog_ops
-from tilecast.operators import approx, encode, graph, layout, legend, palette, profile, quality, rows, spelling
+from tilecast.operators import approx, candidates, encode, graph, layout, legend, palette, profile, quality, rows, spelling, zoom
 from tilecast.operators import specs as specs_ops
 from tilecast.functions.ranking import rank_within
 from tilecast.functions.text import blank_to_null
 from tilecast.plans.pipeline import ChartPipeline
 from tilecast.sources.query import scan_query as run_source_query
-from tilecast.sources.tables import ChartTables
+from tilecast.sources.files import write_ordered
+from tilecast.sources.tables import ChartTables, table_path
 
 UTC = dt.timezone.utc
 
@@ -365,6 +366,12 @@ def palette_contrast_report(spark: SparkSession, base_dir: str, limit: float = l
     return legend.palette_contrast(_pipeline(spark, base_dir).legend, limit)
 
 
+def shared_value_colors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One color per legend value on all charts, shared by values that never meet."""
+    p = _pipeline(spark, base_dir)
+    return legend.shared_slots(encode.top_values(p.values), p.catalog)
+
+
 def unify_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every clean row with one spelling per category of its chart."""
     return spelling.unify_values(_pipeline(spark, base_dir).clean_table)
@@ -430,6 +437,21 @@ def preview_documents(pipeline: ChartPipeline, m: int = 200, seed: int = 7) -> D
     return preview.documents()
 
 
+def chart_zoom_tiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every chart at coarser and coarser zoom levels, written ordered by chart and level and read back."""
+    tiles = zoom.zoom_tiles(_pipeline(spark, base_dir).cells)
+    return write_ordered(tiles, new_folder(spark, "tiles"), "chart_id", "level", "tile_col", "tile_row")
+
+
+CANDIDATE_TABLES = ("customer", "supplier", "part", "orders", "lineitem", "events")
+
+
+def category_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well each column of the business tables would color a chart."""
+    tables = {name: spark.read.parquet(table_path(base_dir, name)) for name in CANDIDATE_TABLES}
+    return candidates.category_candidates(spark, tables)
+
+
 def render_previews(spark: SparkSession, base_dir: str, m: int = 200, seed: int = 7) -> DataFrame:
     """Quick preview documents of every chart from at most m sampled rows each."""
     return preview_documents(_pipeline(spark, base_dir), m, seed)

@@ -1,4 +1,4 @@
-"""Licence notices in text, found by their likeness to known notices.
+"""Licence notices in text, found by their likeness to known wordings.
 
 Everything here is a column expression, so the scan stays in Spark's own engine.
 """
@@ -7,109 +7,116 @@ from __future__ import annotations
 
 import math
 import re
-from functools import reduce
-from itertools import combinations
-from operator import or_
+from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Wordings of notices, by SPDX identifier. They are what a line or a short text is compared with.
-TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "This project is licensed under the terms of the MIT license."),
-    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
-    ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
-    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
-]
+from tilecast.llm.license_texts import TEMPLATES
+
 LIKENESS = 0.8
-#: Words of the notices that are frequent in any text, and so tell little.
-_FREQUENT = set("a and be by can for general has in is may of possible project source subject that the this to under use used".split())
+#: Words that are frequent in any text, so that pairs with them tell little.
+_FREQUENT = set("a an and any are as be by can for from general has in is it its may no not of on or other out that the this to under use used with".split())
+_PLACE_BITS = 40
 
 
-def _template_bigrams(text: str) -> list[str]:
+def _bigrams(text: str) -> list[str]:
     words = re.sub(r"[^a-z0-9]+", " ", text.lower()).split()
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+    return [f"{a} {b}" for a, b in zip(words, words[1:])]
+
+
+def _signs(grams: list[str], shape: float) -> list[str]:
+    """The most telling bigrams of a wording, so many that a text like it can't miss them all."""
+    often = Counter(grams)
+    spare = len(often) - math.ceil(len(often) * shape - 1e-9)
+    return sorted(often, key=lambda g: (often[g] > 1, len(_FREQUENT & set(g.split())), -len(g), g))[: spare + 1]
 
 
-def _needed_words(grams: list[str], shape: float) -> set[str]:
-    """Words of which a text must hold one to be like the notice: without them too many of its bigrams are missing."""
-    spare = len(grams) - math.ceil(len(grams) * shape - 1e-9)
-    words = sorted({w for g in grams for w in g.split()}, key=lambda w: (-len(w), w))
-    sets = [set(c) for n in (1, 2, 3) for c in combinations(words, n)]
-    enough = [c for c in sets if sum(bool(set(g.split()) & c) for g in grams) > spare]
-    return max(enough, key=lambda c: (not c & _FREQUENT, min(map(len, c))), default=set(words))
+def _pairs(words: Column) -> Column:
+    size = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, 1, size), F.slice(words, 2, size), lambda a, b: F.concat_ws(" ", a, b))
 
 
 def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = None, likeness: float = LIKENESS) -> DataFrame:
-    """Lines that are licence notices: doc_id, line (from 1), license, score, notice.
-
-    Lines and notices are compared in lower case, every run of other characters
-    than letters and digits being one space. Texts and lines without any of the
-    few words that a match can't do without are passed over. The score is the Dice coefficient
-    of the two sets of word bigrams: twice the shared ones over the sum of
-    both sizes. It cannot reach `likeness` unless the sizes are close, so most
-    lines are dropped by size, and each of the others meets only the notices
-    that its size allows. The best notice counts, on ties the first by name.
-    A text of several lines is also compared as a whole, as line 0, since a
-    notice may be wrapped.
+    """Spans of text that are licence notices: doc_id, start, n_words, license, score, notice.
+
+    Texts and wordings are compared in lower case, every run of other characters
+    than letters and digits being one space, so a notice may lie within a line or be wrapped over several.
+    `start` counts the words before the notice, and `notice` holds its words. The score is the Dice coefficient of the
+    two sets of word bigrams: twice the shared ones over the sum of both sizes.
+
+    It reaches `likeness` only if at least a fixed share of the wording's bigrams is there, so
+    one of its signs is, a few telling bigrams. Where a text has a sign, as many words as the
+    wording has, or twice as many if that is more like it, are cut down to what lies between the first and the last
+    bigram of the wording. Spans of too few or too many bigrams are dropped by size before they
+    are compared. Of spans that overlap, the one that shares the most bigrams counts, then
+    the higher score, then the first by name.
 
     Needs doc_id and text. A document without notices, also a null or empty
     one, has no row; repeated rows have their rows each.
     """
-    notices = [(name, grams) for name, text in (templates or TEMPLATES) if (grams := _template_bigrams(text))]
-    if not notices:
+    wordings = [(name, grams) for name, text in (templates or TEMPLATES) if (grams := _bigrams(text))]
+    if not wordings:
         raise ValueError("a template needs two words")
     shape = likeness / (2 - likeness)  # the smallest ratio of the sizes
-    smallest, largest = (f(len(g) for _, g in notices) for f in (min, max))
-    needed = sorted(set().union(*(_needed_words(g, shape) for _, g in notices)))
-
-    def may_match(text: str) -> F.Column:  # the array makes Spark change the case once
-        return F.exists(F.array(F.lower(text)), lambda low: reduce(or_, (low.contains(w) for w in needed)))
-
-    docs = docs.where(may_match("text"))
-    lines = F.split("text", r"\n")
-    whole = F.when(F.size(lines) > 1, F.col("text")).otherwise(F.lit(""))
-    table = docs.select("doc_id", F.posexplode(F.concat(F.array(whole), lines)).alias("line", "notice")).where(may_match("notice"))
-    clean = F.regexp_replace(F.lower("notice"), r"[^\p{L}\p{N}]+", " ")
-    words = table.select("doc_id", "line", "notice", F.split(F.trim(clean), " ").alias("words"))
-    # repeated bigrams count once, so a line may have more words than the largest notice allows, but never fewer
-    long_enough = words.where(F.size("words") > smallest * shape)
-    grams = long_enough.select(
-        "doc_id", "line", "notice",
-        F.array_distinct(F.zip_with(
-            F.slice("words", 1, F.size("words") - 1), F.slice("words", 2, F.size("words") - 1), lambda a, b: F.concat_ws(" ", a, b)
-        )).alias("grams"),
-    ).where(F.size("grams").between(smallest * shape, largest / shape))
+    signs = [_signs(grams, shape) for _, grams in wordings]
+    places: dict[str, list[int]] = {}
+    for k, (_, grams) in enumerate(wordings):
+        for sign in signs[k]:
+            places.setdefault(sign, []).append((k << _PLACE_BITS) - grams.index(sign))
     known = F.array(*[
-        F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, g)).alias("grams"), F.lit(len(g)).alias("n")) for name, g in notices
+        F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, sorted(set(g)))).alias("grams"), F.lit(len(g)).alias("length"))
+        for name, g in wordings
     ])
-    n = F.size("grams")
-    scored = F.transform(
-        F.filter(known, lambda t: (t["n"] >= n * shape) & (t["n"] * shape <= n)),
-        lambda t: F.struct((F.size(F.array_intersect("grams", t["grams"])) * 2 / (n + t["n"])).alias("score"), t["license"].alias("license")),
-    )
-    best = F.array_sort(
-        F.filter(scored, lambda s: s["score"] >= likeness),
-        lambda a, b: F.when(a["score"] > b["score"], -1).when(a["score"] < b["score"], 1)
-        .when(a["license"] < b["license"], -1).when(a["license"] > b["license"], 1).otherwise(0),
+    by_sign = F.create_map(*[x for sign, at in places.items() for x in (F.lit(sign), F.array(*map(F.lit, at)))])
+
+    clean = F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " "))
+    table = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), _pairs(F.split(clean, " ")).alias("pairs"))
+    # wording and place in one number: where the wording would begin, were the sign where it belongs
+    begins = F.transform("pairs", lambda g, i: F.when(g.isin(list(places)), F.struct(g.alias("sign"), i.cast("long").alias("at"))))
+    found = table.withColumn("begins", F.filter(begins, lambda b: b.isNotNull())).where(F.size("begins") > 0)
+    begins = F.array_distinct(F.flatten(F.transform("begins", lambda b: F.transform(by_sign[b["sign"]], lambda p: p + b["at"] + (1 << _PLACE_BITS - 1)))))
+
+    def around(code: Column, more: bool) -> Column:
+        wording = F.shiftright(code, _PLACE_BITS).cast("int")
+        length = F.get(known, wording)["length"]
+        slack = F.floor(length / 2).cast("int") + 1 if more else F.lit(0)
+        begin = (code.bitwiseAND((1 << _PLACE_BITS) - 1) - (1 << _PLACE_BITS - 1)).cast("int") - slack
+        size = length + slack * 2 + F.least(begin, F.lit(0))
+        first = F.greatest(begin, F.lit(0))
+        near = F.slice("pairs", first + 1, F.greatest(size, F.lit(0)))
+        return F.struct(code.alias("code"), wording.alias("wording"), first.alias("first"), near.alias("near"))
+
+    both = F.flatten(F.transform("begins", lambda code: F.array(around(code, False), around(code, True))))
+    regions = found.withColumn("begins", begins).select("doc_id", "row", F.explode(both).alias("r")).select(
+        "doc_id", "row", "r.code", "r.first", "r.near", F.get(known, F.col("r.wording")).alias("known")
     )
-    return grams.select("doc_id", "line", F.get(best, F.lit(0)).alias("best"), "notice").where("best IS NOT NULL").select(
-        "doc_id", F.col("line").cast("long").alias("line"), "best.license", "best.score", "notice"
+    shared = F.transform("near", lambda g: F.array_contains("known.grams", g))
+    bounds = regions.withColumn("shared", shared).select(
+        "*", F.array_position("shared", True).cast("int").alias("low"), (F.size("near") - F.array_position(F.reverse("shared"), True) + 1).cast("int").alias("high")
     )
+    spans = bounds.where("low > 0").select(
+        "doc_id", "row", "code", "known", (F.col("first") + F.col("low") - 1).cast("long").alias("start"),
+        F.slice("near", F.col("low"), F.col("high") - F.col("low") + 1).alias("span"),
+    ).withColumn("grams", F.array_distinct("span"))
+    n, m = F.size("grams"), F.size("known.grams")
+    common = F.size(F.array_intersect("grams", "known.grams"))
+    scored = spans.where((n >= m * shape - 1e-9) & (n * shape <= m + 1e-9)).select(
+        "doc_id", "row", "code", "start", (F.size("span") + 1).cast("long").alias("n_words"), "known.license", common.alias("common"),
+        (common * 2 / (n + m)).alias("score"),
+        F.concat_ws(" ", F.substring_index(F.get("span", F.lit(0)), " ", 1), F.transform("span", lambda g: F.substring_index(g, " ", -1))).alias("notice"),
+    ).where(F.col("score") >= likeness)
+
+    closest = F.min(F.struct((-F.col("score")).alias("less"), (-F.col("common")).alias("more"), *scored.drop("row", "code").columns))
+    scored = scored.groupBy("row", "code").agg(closest.alias("span")).select("row", "span.*")
+
+    in_text = Window.partitionBy("row").orderBy("start", "n_words")
+    reach = F.max(F.col("start") + F.col("n_words")).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    apart = scored.withColumn("apart", F.coalesce(F.col("start") >= reach, F.lit(True)).cast("int"))
+    groups = apart.withColumn("group", F.sum("apart").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+    rank = F.struct("more", "less", "license", "start", "n_words", "score", "notice")
+    best = groups.groupBy("row", "group").agg(F.first("doc_id").alias("doc_id"), F.min(rank).alias("best"))
+    return best.select("doc_id", *(f"best.{c}" for c in ("start", "n_words", "license", "score", "notice")))
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -63,6 +63,6 @@ def test_rows_are_not_the_broadcast_side(spark, base):
 
 
 def test_documents_are_joined_without_copies_of_their_parts(spark, base):
-    for job in (q.render_charts, q.render_one_chart, q.incremental_render, q.chart_documents):
+    for job in (q.render_charts, q.render_one_chart, q.incremental_render, q.chart_documents, q.write_charts):
         plan = job(spark, base)._jdf.queryExecution().optimizedPlan().toString()
         assert "concat_ws(" in plan and "array_join(" not in plan and "transform(" not in plan

@@ -53,35 +53,24 @@ def _perceptual(color: Column) -> Column:
     return F.array(116 * v - 16, 500 * (u - v), 200 * (v - w))
 
 
-def close_colors(colors: DataFrame, limit: float) -> DataFrame:
-    """first, second, distance of all pairs of the well-formed colors in ``color`` nearer than ``limit``, each way round.
-
-    Colors are sorted into cubes as wide as the limit, and only neighbouring cubes are compared.
-    """
-    points = colors.select(F.lower("color").alias("color")).distinct().withColumn("at", _perceptual(F.col("color")))
-    cubed = points.withColumn("cube", F.transform("at", lambda x: F.floor(x / limit)))
-    steps = [F.array(*map(F.lit, (x, y, z))) for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)]
-    around = cubed.withColumn("step", F.explode(F.array(*steps))).select(
-        F.col("color").alias("first"), F.col("at").alias("from"), F.zip_with("cube", "step", lambda a, b: a + b).alias("cube")
-    )
-    squares = F.zip_with("from", "at", lambda a, b: (a - b) * (a - b))
-    distance = F.sqrt(F.get(squares, F.lit(0)) + F.get(squares, F.lit(1)) + F.get(squares, F.lit(2)))
-    pairs = around.join(cubed, "cube").select("first", F.col("color").alias("second"), distance.alias("distance"))
-    return pairs.where(F.col("distance") < limit)
-
-
 def palette_contrast(entries: DataFrame, limit: float = TOO_CLOSE) -> DataFrame:
     """Pairs of entries of one legend whose colors are nearer than ``limit``.
 
     chart_id, slot_a, slot_b, color_a, color_b, distance; the fallback entry is always b, with a NULL slot.
-    Distances are found once for the colors in use, not chart by chart.
+    Only entries of one chart meet, so the work grows with the legends and not with the number of
+    colors that all charts use. Colors are sorted into bands of lightness as wide as the
+    limit, and only neighbouring bands are compared, which keeps long legends cheap.
     """
-    named = entries.where(is_hex_color(F.col("color"))).select("chart_id", "slot", "color")
-    close = close_colors(named, limit)
-    a = named.where("slot IS NOT NULL").select("chart_id", F.col("slot").alias("slot_a"), F.col("color").alias("color_a"), F.lower("color").alias("first"))
-    b = named.select("chart_id", F.col("slot").alias("slot_b"), F.col("color").alias("color_b"), F.lower("color").alias("second"))
-    found = a.join(close, "first").join(b, ["chart_id", "second"]).where("slot_b IS NULL OR slot_a < slot_b")
-    return found.select("chart_id", "slot_a", "slot_b", "color_a", "color_b", "distance")
+    points = entries.where(is_hex_color(F.col("color"))).select("chart_id", "slot", "color", _perceptual(F.lower("color")).alias("at"))
+    band = F.floor(F.get("at", F.lit(0)) / limit)
+    a = points.where("slot IS NOT NULL").select(
+        "chart_id", F.col("slot").alias("slot_a"), F.col("color").alias("color_a"), F.col("at").alias("from"),
+        F.explode(F.array(band - 1, band, band + 1)).alias("band"),
+    )
+    b = points.select("chart_id", F.col("slot").alias("slot_b"), F.col("color").alias("color_b"), "at", band.alias("band"))
+    squares = [F.pow(F.get("from", F.lit(k)) - F.get("at", F.lit(k)), F.lit(2)) for k in range(3)]
+    found = a.join(b, ["chart_id", "band"]).where("slot_b IS NULL OR slot_a < slot_b").withColumn("distance", F.sqrt(sum(squares[1:], squares[0])))
+    return found.where(F.col("distance") < limit).select("chart_id", "slot_a", "slot_b", "color_a", "color_b", "distance")
 
 
 def shared_slots(top: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -71,3 +71,7 @@ def test_documents_are_joined_without_copies_of_their_parts(spark, base):
 def test_legend_colors_meet_only_on_their_chart(spark, base):
     joins = [l for l in _plan(q.palette_contrast_report(spark, base)).split("\n") if "distance" in l or "Join [" in l]
     assert any("Join [chart_id" in l for l in joins) and not any("Join [first" in l for l in joins)
+
+
+def test_slots_of_shared_colors_are_not_broadcast(spark, base):
+    assert "SortMergeJoin [turn" in _plan(q.shared_value_colors(spark, base))

@@ -84,19 +84,22 @@ def shared_slots(top: DataFrame, catalog: DataFrame) -> DataFrame:
     nothing changes. The first values are right at once, and each round settles at least those that wait for settled
     ones only, so the result is that of serving them one by one. A chart has no more values here than its palette has
     slots, and what a value on many charts must avoid is gathered as a set of slots.
+
+    The slots held are shuffled, never broadcast: their files are far smaller than the rows in memory, and
+    each round would send them through the driver again.
     """
     members = top.select("chart_id", "value").withColumn("key", F.struct(F.col("value").isNull(), F.coalesce("value", F.lit(""))))
     charts = members.groupBy("key").agg(F.first("value").alias("value"), F.count(F.lit(1)).alias("n_charts"))
     values = materialize(rank_within(charts, [], [F.col("n_charts").desc(), F.col("key")], name="turn"))
     on_chart = Window.partitionBy("chart_id").orderBy("turn")
     with passing_tables(top.sparkSession) as write:
-        placed = write(members.join(values, "key").select("chart_id", "turn", F.row_number().over(on_chart).cast("long").alias("slot")))
+        placed = write(members.join(values.hint("merge"), "key").select("chart_id", "turn", F.row_number().over(on_chart).cast("long").alias("slot")))
         held = write(placed.groupBy("turn").agg(F.max("slot").alias("slot")))
         members = placed.drop("slot")
         before = F.collect_set("slot").over(on_chart.rowsBetween(Window.unboundedPreceding, -1))
         free = F.array_except(F.sequence(F.lit(1).cast("long"), F.size("taken") + F.lit(1).cast("long")), "taken")
         while True:
-            avoided = members.join(held, "turn").withColumn("before", before).select("turn", "slot", F.explode_outer("before").alias("taken"))
+            avoided = members.join(held.hint("merge"), "turn").withColumn("before", before).select("turn", "slot", F.explode_outer("before").alias("taken"))
             chosen = avoided.groupBy("turn").agg(F.first("slot").alias("last"), F.collect_set("taken").alias("taken"))
             held = write(chosen.select("turn", "last", F.array_min(free).alias("slot")))
             if held.where("slot != last").isEmpty():
@@ -105,4 +108,4 @@ def shared_slots(top: DataFrame, catalog: DataFrame) -> DataFrame:
         slots = materialize(held.select("turn", "slot"))
     largest = catalog.orderBy(F.col("n_colors").desc(), "color_set_id").limit(1)
     colors = largest.select(F.posexplode("colors").alias("at", "color")).select((F.col("at") + 1).cast("long").alias("slot"), "color")
-    return values.join(slots, "turn").join(colors, "slot", "left").select("value", "n_charts", "slot", "color")
+    return values.join(slots.hint("merge"), "turn").join(colors, "slot", "left").select("value", "n_charts", "slot", "color")

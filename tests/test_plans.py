@@ -75,3 +75,7 @@ def test_legend_colors_meet_only_on_their_chart(spark, base):
 
 def test_slots_of_shared_colors_are_not_broadcast(spark, base):
     assert "SortMergeJoin [turn" in _plan(q.shared_value_colors(spark, base))
+
+
+def test_id_reports_count_each_position_once(spark, base):
+    assert "LeftAnti" not in _plan(q.id_gaps(spark, base))

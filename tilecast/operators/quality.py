@@ -46,35 +46,13 @@ def validate_rows(chart_rows: DataFrame) -> DataFrame:
 def id_gaps(clean: DataFrame) -> DataFrame:
     """Maximal runs of missing ids in 1..max id per chart: chart_id, gap_start, gap_end, gap_len.
 
-    With P the present ids of a chart plus 0, a run starts after each p in P
-    whose successor is absent (below the largest id) and ends before each
-    p >= 1 whose predecessor is absent. Both are found with anti-joins keyed
-    on (chart_id, id), then the k-th start is paired with the k-th end. No step
-    gathers a chart into one task.
+    A run lies between an id and the one before it, or 0 for the first. The id
+    before is the running maximum in id order, which is found without gathering a chart into one task.
     """
     ids = clean.where(F.col("id") >= 1).select("chart_id", "id")
-    points = ids.unionByName(ids.groupBy("chart_id").agg(F.lit(0).cast("long").alias("id")))
-    largest = ids.groupBy("chart_id").agg(F.max("id").alias("_max"))
-
-    def shifted(d: int) -> DataFrame:
-        return points.select("chart_id", (F.col("id") + d).alias("id"))
-
-    starts = (
-        points.join(shifted(-1), ["chart_id", "id"], "left_anti")
-        .join(largest, "chart_id")
-        .where(F.col("id") < F.col("_max"))
-        .select("chart_id", (F.col("id") + 1).alias("gap_start"))
-    )
-    ends = (
-        points.where(F.col("id") >= 1)
-        .join(shifted(1), ["chart_id", "id"], "left_anti")
-        .select("chart_id", (F.col("id") - 1).alias("gap_end"))
-    )
-    starts = rank_within(starts, ["chart_id"], [F.col("gap_start").asc()], name="_k")
-    ends = rank_within(ends, ["chart_id"], [F.col("gap_end").asc()], name="_k")
-    return starts.join(ends, ["chart_id", "_k"]).select(
-        "chart_id", "gap_start", "gap_end", (F.col("gap_end") - F.col("gap_start") + 1).alias("gap_len")
-    )
+    before = prefix_within(ids, ["chart_id"], [F.col("id").asc()], "id", how="max", name="_before", inclusive=False)
+    gaps = before.select("chart_id", (F.coalesce("_before", F.lit(0)) + 1).alias("gap_start"), (F.col("id") - 1).alias("gap_end"))
+    return gaps.where("gap_end >= gap_start").withColumn("gap_len", F.col("gap_end") - F.col("gap_start") + 1)
 
 
 def densify_ids(clean: DataFrame) -> DataFrame:

@@ -79,3 +79,4 @@ def test_slots_of_shared_colors_are_not_broadcast(spark, base):
 
 def test_id_reports_count_each_position_once(spark, base):
     assert "LeftAnti" not in _plan(q.id_gaps(spark, base))
+    assert "Expand" not in _plan(q.validate_rows(spark, base))

@@ -25,14 +25,19 @@ MAX_TEXT_LENGTH = 4000
 
 
 def validate_rows(chart_rows: DataFrame) -> DataFrame:
-    """Per chart: n_rows, n_null, n_duplicate, n_below_one and n_missing ids (1..max id absent)."""
-    per_chart = chart_rows.groupBy("chart_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("id").isNull()).alias("n_null"),
-        (F.count("id") - F.count_distinct("id")).alias("n_duplicate"),
-        F.count_if(F.col("id") < 1).alias("n_below_one"),
+    """Per chart: n_rows, n_null, n_duplicate, n_below_one and n_missing ids (1..max id absent).
+
+    The rows are counted by position first, so every number comes from one narrow aggregation.
+    """
+    n, row_id = F.col("_n"), F.col("id")
+    per_id = chart_rows.groupBy("chart_id", "id").agg(F.count(F.lit(1)).alias("_n"))
+    per_chart = per_id.groupBy("chart_id").agg(
+        F.sum(n).alias("n_rows"),
+        F.sum(F.when(row_id.isNull(), n).otherwise(0)).alias("n_null"),
+        F.sum(F.when(row_id.isNotNull(), n - 1).otherwise(0)).alias("n_duplicate"),
+        F.sum(F.when(row_id < 1, n).otherwise(0)).alias("n_below_one"),
         F.max("id").alias("_max"),
-        F.count_distinct(F.when(F.col("id") >= 1, F.col("id"))).alias("_present"),
+        F.count_if(row_id >= 1).alias("_present"),
     )
     return per_chart.select(
         "chart_id", "n_rows", "n_null", "n_duplicate", "n_below_one",

@@ -62,21 +62,22 @@ def test_rows_are_not_the_broadcast_side(spark, base):
         assert "BuildRight" in line
 
 
-def test_documents_are_joined_without_copies_of_their_parts(spark, base):
-    for job in (q.render_charts, q.render_one_chart, q.incremental_render, q.chart_documents, q.write_charts):
-        plan = job(spark, base)._jdf.queryExecution().optimizedPlan().toString()
-        assert "concat_ws(" in plan and "array_join(" not in plan and "transform(" not in plan
-
-
 def test_legend_colors_meet_only_on_their_chart(spark, base):
     joins = [l for l in _plan(q.palette_contrast_report(spark, base)).split("\n") if "distance" in l or "Join [" in l]
     assert any("Join [chart_id" in l for l in joins) and not any("Join [first" in l for l in joins)
 
 
-def test_slots_of_shared_colors_are_not_broadcast(spark, base):
-    assert "SortMergeJoin [turn" in _plan(q.shared_value_colors(spark, base))
-
-
 def test_id_reports_count_each_position_once(spark, base):
     assert "LeftAnti" not in _plan(q.id_gaps(spark, base))
     assert "Expand" not in _plan(q.validate_rows(spark, base))
+    assert "Expand" not in _plan(q.batch_load_report(spark, base)) and "distinct" not in _plan(q.batch_load_report(spark, base))
+
+
+def test_documents_are_joined_without_copies_of_their_parts(spark, base):
+    for job in (q.render_charts, q.render_one_chart, q.incremental_render, q.chart_documents, q.write_charts):
+        plan = job(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+        assert "concat_ws(" in plan and "array_join(" not in plan and "transform(" not in plan
+
+
+def test_slots_of_shared_colors_are_not_broadcast(spark, base):
+    assert "SortMergeJoin [turn" in _plan(q.shared_value_colors(spark, base))

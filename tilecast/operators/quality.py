@@ -113,19 +113,27 @@ def late_rows(chart_rows: DataFrame) -> DataFrame:
 
 
 def batch_load_report(chart_rows: DataFrame) -> DataFrame:
-    """Per batch: rows, charts, NULL ids, re-delivered positions, load time range."""
-    keyed = chart_rows.where(F.col("id").isNotNull())
-    first_seen = keyed.groupBy("chart_id", "id").agg(F.min("loaded_at").alias("_first_at"))
-    # rows without an id skip the join, so however many there are they never meet in one task
-    unkeyed = chart_rows.where(F.col("id").isNull()).withColumn("_first_at", F.lit(None).cast("timestamp"))
-    flagged = keyed.join(first_seen, ["chart_id", "id"]).unionByName(unkeyed)
-    return flagged.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("chart_id").alias("n_charts"),
-        F.count_if(F.col("id").isNull()).alias("n_null_id"),
-        F.count_if(F.col("loaded_at") > F.col("_first_at")).alias("n_repeat_keys"),
-        F.min("loaded_at").alias("min_loaded_at"),
-        F.max("loaded_at").alias("max_loaded_at"),
+    """Per batch: rows, charts, NULL ids, re-delivered positions, load time range.
+
+    The rows are summed up by batch and chart where they are read. Only the positions delivered at several times are
+    matched with rows again.
+    """
+    totals = chart_rows.groupBy("batch_id", "chart_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("id").isNull()).alias("n_null"),
+        F.min("loaded_at").alias("first_at"),
+        F.max("loaded_at").alias("last_at"),
+    ).groupBy("batch_id").agg(
+        F.sum("n").alias("n_rows"), F.count("chart_id").alias("n_charts"), F.sum("n_null").alias("n_null_id"),
+        F.min("first_at").alias("min_loaded_at"), F.max("last_at").alias("max_loaded_at"),
+    )
+    keyed = chart_rows.where(F.col("id").isNotNull()).select("chart_id", "id", "batch_id", "loaded_at")
+    times = keyed.groupBy("chart_id", "id").agg(F.min("loaded_at").alias("_first_at"), F.max("loaded_at").alias("_last_at"))
+    late = keyed.join(times.where("_first_at < _last_at"), ["chart_id", "id"]).where("loaded_at > _first_at")
+    repeats = late.groupBy(F.col("batch_id").alias("_batch")).agg(F.count(F.lit(1)).alias("_repeats"))
+    return totals.join(repeats, F.col("batch_id").eqNullSafe(F.col("_batch")), "left").select(
+        "batch_id", "n_rows", "n_charts", "n_null_id", F.coalesce("_repeats", F.lit(0)).cast("long").alias("n_repeat_keys"),
+        "min_loaded_at", "max_loaded_at",
     )
 
 

@@ -51,3 +51,9 @@ def test_round_trip(spark, model):
     found = pieces.decode(pieces.encode(frame, model), model).collect()
     assert sorted((str(r.doc_id), r.text) for r in found) == sorted((str(i), t or "") for i, t in rows)
     assert pieces.encode(frame.limit(0), model).count() == 0
+
+
+def test_decoding_needs_no_search_for_pieces(spark, model, monkeypatch):
+    ids = pieces.PieceModel(model).encode("Hello")
+    monkeypatch.setattr(pieces, "_loaded", None)
+    assert pieces.decode(spark.createDataFrame([(1, ids)], "doc_id long, ids binary"), model).first().text == "Hello"

@@ -16,7 +16,7 @@ SPACE = "▁"
 #: Spaces with the word or the run of marks and digits after them. No piece goes beyond one, so every path passes here.
 _MARKS = r"\x00-@\[-`{-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf\u2000-\u206f"
 _CHUNK = re.compile(f"{SPACE}*(?:[^{SPACE}{_MARKS}]+|[{_MARKS}]+)|{SPACE}+")
-_CACHED = 600_000
+_CACHED = 200_000
 _COMMIT_EVERY = 256
 
 
@@ -29,15 +29,13 @@ class PieceModel(dict):
 
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = processor.get_piece_size()
-        self.ids, self.scores, self.fallback, self.texts = {}, {}, {}, [b""] * size
+        self.model, self.ids, self.scores, self.fallback = model, {}, {}, {}
         for k in range(size):
             piece = processor.id_to_piece(k)
             if processor.is_byte(k):
                 self.fallback[int(piece[3:5], 16)] = k
-                self.texts[k] = bytes([int(piece[3:5], 16)])
             elif not (processor.is_control(k) or processor.is_unknown(k) or processor.is_unused(k)):
                 self.ids[piece], self.scores[piece] = k, processor.get_score(k)
-                self.texts[k] = piece.replace(SPACE, " ").encode()
         if not all(map(_CHUNK.fullmatch, self.ids)) or len(self.fallback) < 256:
             raise ValueError("the model needs byte fallback, and pieces of spaces with letters or with marks")
         self.longest = max(map(len, self.ids))
@@ -123,8 +121,7 @@ class PieceModel(dict):
         return b"".join(map(self.__getitem__, _CHUNK.findall(marked)))
 
     def decode(self, ids: bytes) -> str:
-        raw = b"".join(map(self.texts.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-        return raw[1:].decode(errors="replace")  # without the space put before the text
+        return decoded(ids, piece_texts(self.model))
 
 
 @lru_cache(maxsize=1)
@@ -133,6 +130,28 @@ def _loaded(model: bytes) -> PieceModel:
     return PieceModel(model)
 
 
+@lru_cache(maxsize=1)
+def piece_texts(model: bytes) -> list[bytes]:
+    """The text of each id. Decoding needs no more of the model."""
+    import sentencepiece
+
+    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+
+    def text(k: int) -> bytes:
+        piece = processor.id_to_piece(k)
+        if processor.is_byte(k):
+            return bytes([int(piece[3:5], 16)])
+        silent = processor.is_control(k) or processor.is_unknown(k) or processor.is_unused(k)
+        return b"" if silent else piece.replace(SPACE, " ").encode()
+
+    return [text(k) for k in range(processor.get_piece_size())]
+
+
+def decoded(ids: bytes, texts: list[bytes]) -> str:
+    raw = b"".join(map(texts.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+    return raw[1:].decode(errors="replace")  # without the space put before the text
+
+
 def encode(docs: DataFrame, model: bytes) -> DataFrame:
     """doc_id and ids (binary, little-endian 32-bit) of every row under a SentencePiece model.
 
@@ -153,9 +172,9 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     """doc_id, ids and text of every row of ``encode``. U+2581 comes back as a space, null ids as an empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _loaded(model)
+        known = piece_texts(model)
         for batch in batches:
-            texts = [pieces.decode(ids or b"") for ids in batch.column(1).to_pylist()]
+            texts = [decoded(ids or b"", known) for ids in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids binary, text string")

@@ -7,6 +7,7 @@ from pathlib import Path
 
 from chart_tables import T0, make_tables, spec
 
+from tilecast.operators import rows, zoom
 from tilecast.operators.candidates import category_candidates
 from tilecast.operators.catalog import clean_catalog
 from tilecast.operators.legend import shared_slots
@@ -15,7 +16,7 @@ from tilecast.operators.zoom import zoom_tiles
 from tilecast.plans import patches
 from tilecast.plans.jobs import incremental_render_job, ingest_rows_job
 from tilecast.plans.pipeline import ChartPipeline
-from tilecast.plans.queries import shared_value_colors
+from tilecast.plans.queries import preview_documents, shared_value_colors
 from tilecast.plans.withdrawals import withdraw_batch_job
 
 T1, T2, T3 = (T0 + dt.timedelta(days=d) for d in (1, 2, 3))
@@ -126,3 +127,23 @@ def test_candidate_columns(spark):
     tables = {"t": spark.createDataFrame(mixed, "a long, `b.c` double, d string"), "none": spark.createDataFrame([], "a long")}
     found = {tuple(r)[:2]: tuple(r)[2:] for r in category_candidates(spark, tables).collect()}
     assert found == {("t", "a"): (30, 0, 25, 24, 0.8), ("t", "b.c"): (30, 0, 2, 30, 1.0), ("t", "d"): (30, 30, 1, 30, 1.0), ("none", "a"): (0, 0, 0, 0, None)}
+
+
+def steps_before_shuffle(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.rpartition("Exchange hashpartitioning")[2]
+
+
+def counted(monkeypatch, name):
+    calls, real = [], getattr(rows, name)
+    monkeypatch.setattr(rows, name, lambda *a, **b: calls.append(1) or real(*a, **b))
+    return calls
+
+
+def test_landing_resolves_the_rows_once(spark, monkeypatch):
+    source, out = (tempfile.mkdtemp(prefix=f"tilecast-{x}-") for x in ("source", "landing"))
+    save(make_tables(spark, LOADS, [spec(1)]), source)
+    calls = counted(monkeypatch, "conflicting_keys")
+    ingest_rows_job(spark, source, out)
+    held = {(r.id, r.reason) for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    assert not calls and held == {(4, "conflicting_version"), (5, "conflicting_version"), (None, "null_id")}

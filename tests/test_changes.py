@@ -134,6 +134,11 @@ def steps_before_shuffle(df):
     return plan.rpartition("Exchange hashpartitioning")[2]
 
 
+def test_landed_rows_are_sorted_only_after_their_shuffle(spark):
+    landed = make_tables(spark, LOADS, [spec(1)]).chart_rows
+    assert "Aggregate" not in steps_before_shuffle(rows.clean_rows(landed))
+
+
 def counted(monkeypatch, name):
     calls, real = [], getattr(rows, name)
     monkeypatch.setattr(rows, name, lambda *a, **b: calls.append(1) or real(*a, **b))

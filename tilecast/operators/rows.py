@@ -5,7 +5,7 @@ re-deliveries and corrections. The current version is the one with the latest
 ``loaded_at``; if that instant carries versions that differ in value or url the
 position is conflicting and is quarantined.
 
-Resolution is one hash aggregation keyed on ``(chart_id, id)`` whose state is a
+Resolution is one aggregation keyed on ``(chart_id, id)`` whose state is a
 pair of structs:
 
 * ``hi`` = max of (loaded_at, value, url, batch_id): the latest instant, the
@@ -17,8 +17,11 @@ A position conflicts exactly when ``hi`` and ``lo`` disagree on (value, url).
 Both are max/min aggregates, so the state is associative, commutative and
 idempotent: batches can be merged in any grouping or order, and a batch merged
 twice changes nothing. The same state therefore serves the batch job, the
-incremental upsert and the streaming ingest, and Spark combines it map-side
-before the shuffle, so repeated keys never pile up in one task.
+incremental upsert and the streaming ingest.
+
+Nearly all positions come once, so landed rows are dealt out by position first and
+sorted only there. Combining them before the shuffle would sort every row twice and
+send its texts twice, once in each struct.
 """
 
 from __future__ import annotations
@@ -70,7 +73,7 @@ def version_state(chart_rows: DataFrame, by: list[str] | None = None) -> DataFra
 
     ``by`` adds leading grouping columns, e.g. ``["batch_id"]`` for one state per batch.
     """
-    landed = _landed(chart_rows, by).where(F.col("id").isNotNull())
+    landed = _landed(chart_rows, by).where(F.col("id").isNotNull()).repartition(*KEY)
     return landed.groupBy(*(by or []), *KEY).agg(*_state_aggregates())
 
 
@@ -79,7 +82,7 @@ def merge_states(*states: DataFrame) -> DataFrame:
     union = states[0]
     for other in states[1:]:
         union = union.unionByName(other)
-    return union.groupBy(*KEY).agg(
+    return union.repartition(*KEY).groupBy(*KEY).agg(
         F.max("hi").alias("hi"),
         F.min("lo").alias("lo"),
     )

@@ -139,6 +139,11 @@ def test_landed_rows_are_sorted_only_after_their_shuffle(spark):
     assert "Aggregate" not in steps_before_shuffle(rows.clean_rows(landed))
 
 
+def test_zoom_levels_are_summed_up_after_their_shuffle(spark):
+    counts = spark.createDataFrame([(1, 0, 0, 1, "#fff", 2)], "chart_id long, tile_col long, tile_row long, slot long, fill string, n long")
+    assert "Aggregate" not in steps_before_shuffle(zoom._next_counts(counts))
+
+
 def counted(monkeypatch, name):
     calls, real = [], getattr(rows, name)
     monkeypatch.setattr(rows, name, lambda *a, **b: calls.append(1) or real(*a, **b))

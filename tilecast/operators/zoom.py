@@ -4,23 +4,34 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilecast.config import materialize, passing_tables
 
 #: A chart's coarsest level is the first with no more tiles than this.
 FEW_TILES = 4
-_LAST = 2**63 - 1
+TILE = ["chart_id", "tile_col", "tile_row"]
+
+
+def _next_counts(counts: DataFrame) -> DataFrame:
+    """The rows of each entry in tiles twice as wide, with the tile's rows and the entry's turn in it.
+
+    Few rows of one task share a tile, so they are dealt out by tile first and summed up only there.
+    """
+    half = [F.shiftright(c, 1).alias(c) for c in ("tile_col", "tile_row")]  # rounds down, below zero too
+    dealt = counts.select("chart_id", *half, "slot", "fill", "n").repartition(*TILE)
+    tile = Window.partitionBy(*TILE)
+    return dealt.groupBy(*TILE, "slot").agg(F.sum("n").alias("n"), F.min("fill").alias("fill")).withColumns({
+        "n_cells": F.sum("n").over(tile), "turn": F.row_number().over(tile.orderBy(F.desc("n"), F.asc_nulls_last("slot"))),
+    })
 
 
 def _leading(counts: DataFrame, level: int) -> DataFrame:
     """Each tile with its rows and the legend entry that most of them have."""
-    first = F.min(F.struct((-F.col("n")).alias("less"), F.coalesce("slot", F.lit(_LAST)).alias("turn"), "slot", "fill"))
-    tiles = counts.groupBy("chart_id", "tile_col", "tile_row").agg(F.sum("n").alias("n_cells"), first.alias("first"))
-    return tiles.select(
+    return counts.where("turn = 1").select(
         "chart_id", F.lit(level).cast("long").alias("level"), "tile_col", "tile_row", "n_cells",
-        "first.slot", "first.fill", (-F.col("first.less")).alias("n_leading"),
+        "slot", "fill", F.col("n").alias("n_leading"),
     )
 
 
@@ -35,7 +46,6 @@ def zoom_tiles(cells: DataFrame) -> DataFrame:
     The rows are counted once, by tile and entry, which spreads a huge chart over
     all tasks. Each further level sums up the counts of the one below.
     """
-    half = [F.shiftright(c, 1).alias(c) for c in ("tile_col", "tile_row")]  # rounds down, below zero too
     counts = cells.select(
         "chart_id", F.col("grid_col").alias("tile_col"), F.col("grid_row").alias("tile_row"),
         F.when(~F.col("is_other"), F.col("slot")).alias("slot"), "fill", F.lit(1).cast("long").alias("n"),
@@ -43,7 +53,7 @@ def zoom_tiles(cells: DataFrame) -> DataFrame:
     levels: list[DataFrame] = []
     with passing_tables(cells.sparkSession) as write:
         while True:
-            counts = write(counts.groupBy("chart_id", *half, "slot").agg(F.sum("n").alias("n"), F.min("fill").alias("fill")))
+            counts = write(_next_counts(counts))
             levels.append(materialize(_leading(counts, len(levels) + 1)))
             many = levels[-1].groupBy("chart_id").agg(F.count(F.lit(1)).alias("tiles")).where(F.col("tiles") > FEW_TILES)
             if many.isEmpty():

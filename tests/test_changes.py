@@ -150,6 +150,12 @@ def counted(monkeypatch, name):
     return calls
 
 
+def test_previews_clean_the_rows_once(spark, monkeypatch):
+    calls = counted(monkeypatch, "clean_rows")
+    assert preview_documents(ChartPipeline(make_tables(spark, LOADS, [spec(1)])), 2).count() == 1
+    assert len(calls) == 1
+
+
 def test_landing_resolves_the_rows_once(spark, monkeypatch):
     source, out = (tempfile.mkdtemp(prefix=f"tilecast-{x}-") for x in ("source", "landing"))
     save(make_tables(spark, LOADS, [spec(1)]), source)

@@ -431,13 +431,13 @@ def preview_documents(pipeline: ChartPipeline, m: int = 200, seed: int = 7) -> D
     Colors, styles and legend come from the ranking over all of the chart's
     clean rows, so a preview shows each value in the color of the full chart.
     """
-    sample = approx.sampled_preview_rows(pipeline.clean, m, seed)
+    sample = approx.sampled_preview_rows(pipeline.clean_table, m, seed)
     renumbered = rank_within(sample, ["chart_id"], [F.col("id").asc()], name="_new_id").select(
         "chart_id", F.col("_new_id").alias("id"), "value", "url"
     )
     preview = ChartPipeline(
         pipeline.tables, mode=pipeline.mode, cutoff=pipeline.cutoff, charts=pipeline.charts,
-        clean=pipeline._clean, cell_rows=renumbered,
+        clean=pipeline.clean_table, cell_rows=renumbered,
     )
     return preview.documents()
 

@@ -79,5 +79,11 @@ def test_documents_are_joined_without_copies_of_their_parts(spark, base):
         assert "concat_ws(" in plan and "array_join(" not in plan and "transform(" not in plan
 
 
+def test_documents_are_written_apart_from_their_parts(spark, base):
+    for job in (q.render_charts, q.render_one_chart, q.incremental_render):
+        first = _plan(job(spark, base)).split("\n")[1]
+        assert "Exchange hashpartitioning(xxhash64(chart_id" in first and "REPARTITION_BY_NUM" in first
+
+
 def test_slots_of_shared_colors_are_not_broadcast(spark, base):
     assert "SortMergeJoin [turn" in _plan(q.shared_value_colors(spark, base))

@@ -29,6 +29,9 @@ from tilecast.sources.tables import ChartTables
 # Fragments joined per block when assembling a document (cells have seq = 2 * id,
 # so a block covers about half as many rows).
 DOCUMENT_BLOCK = 8192
+# Tasks that documents are dealt out to at most. Up to this number Spark streams rows to
+# their shuffle files; beyond it, it would first copy each into a buffer.
+DOCUMENT_TASKS = 200
 
 
 def joined_text(*order: str) -> Column:
@@ -39,6 +42,17 @@ def joined_text(*order: str) -> Column:
     return F.concat_ws("\n", F.array_sort(F.collect_list(F.struct(*order))).getField(order[-1]))
 
 
+def dealt_documents(documents: DataFrame) -> DataFrame:
+    """``documents`` dealt out anew, each as one value without its parts.
+
+    A task that joins a huge document holds its parts until the next one. Writers copy a value
+    several times over, for which there would be no room left beside them. The number of tasks is fixed, as
+    Spark would otherwise put several huge documents into one task: well compressed, they look small.
+    """
+    n_tasks = min(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), DOCUMENT_TASKS)
+    return documents.repartition(n_tasks, F.xxhash64("chart_id"))
+
+
 class ChartPipeline:
     """All derived tables of one rendering run over ``tables``.
 
@@ -258,7 +272,7 @@ class ChartPipeline:
         blocks = frags.groupBy("chart_id", "section", "_block").agg(joined_text("seq", "markup").alias("_text"))
         # level 2: a chart's few block texts, in order
         drawn = blocks.groupBy("chart_id").agg(joined_text("section", "_block", "_text").alias("html"))
-        return drawn.unionByName(self.empty)
+        return dealt_documents(drawn.unionByName(self.empty))
 
     def document_lines(self, safe: bool = True) -> DataFrame:
         """The same documents as ordered rows, for writers that never hold a whole one: chart_id, section, seq, markup."""

@@ -127,6 +127,7 @@ def test_parts_follow_the_rows(spark):
     one = [(1, 1, 2, -3, 0), (1, 2, 2, 1, 10), (1, 3, 1, 11, 11), (1, 4, 1, 35, 35), (1, 5, 10, 41, 50)]
     many = [(3, 1 + k, 1, 1 + 10 * k, 1 + 10 * k) for k in range(1200)]
     assert run([(1, k, "é", None) for k in ids] + [(2, 7, "b", None)] + [(3, 1 + 10 * k, "c", None) for k in range(1200)]) == [*one, (2, 1, 1, 7, 7), *many]
+    assert {p.name[:5] for p in Path(out, "parts").glob("chart_id=*/*")} == {"part-"}  # a part is one file, without others beside it
     assert run([(1, 5, "a", None)]) == [(1, 1, 1, 5, 5)]  # fewer parts, and charts without any
     assert {p.read_text() for p in Path(out, "parts", "chart_id=3").glob("part-*")} == {"\n"}
 

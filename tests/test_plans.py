@@ -3,8 +3,12 @@
 import os
 
 import pytest
+from chart_tables import make_tables, spec
+from pyspark.sql import functions as F
 
+from tilecast.plans import pipeline
 from tilecast.plans import queries as q
+from tilecast.plans.pipeline import ChartPipeline
 
 
 def _plan(df):
@@ -34,10 +38,7 @@ def test_scan_reads_only_needed_columns(spark, base):
 
 
 def test_value_ranking_has_no_chart_wide_window(spark, base):
-    from pyspark.sql import functions as F
-
     from tilecast.operators.encode import ranked_values, value_stats
-    from tilecast.plans.pipeline import ChartPipeline
     from tilecast.sources.tables import ChartTables
 
     p = ChartPipeline(ChartTables.load(spark, base))
@@ -85,5 +86,18 @@ def test_documents_are_written_apart_from_their_parts(spark, base):
         assert "Exchange hashpartitioning(xxhash64(chart_id" in first and "REPARTITION_BY_NUM" in first
 
 
+def test_tasks_that_hold_huge_documents_are_few_and_even(spark, monkeypatch):
+    n_rows = {1: 80, 2: 50, 3: 40, 4: 30, 5: 10, 6: 1}
+    rows = [(c, i, "a", None) for c, n in n_rows.items() for i in range(1, n + 1)]
+    tables = make_tables(spark, rows, [spec(c) for c in range(1, 8)])
+    want = {r.chart_id: r.html for r in ChartPipeline(tables).documents().collect()}
+    for name, value in {"HUGE_DOCUMENT": 10 * pipeline.CELL_BYTES, "HUGE_CORES": 1 << 20, "HUGE_TASK_BYTES": 10_000}.items():
+        monkeypatch.setattr(pipeline, name, value)
+    got = ChartPipeline(tables).documents().withColumn("task", F.spark_partition_id()).collect()
+    assert {r.chart_id: r.html for r in got} == want and len(got) == 7
+    tasks = {r.chart_id: r.task for r in got}
+    assert [tasks.pop(c) for c in range(1, 6)] == [0, 1, 2, 2, 1] and min(tasks.values()) > 2
+
+
 def test_slots_of_shared_colors_are_not_broadcast(spark, base):
     assert "SortMergeJoin [turn" in _plan(q.shared_value_colors(spark, base))

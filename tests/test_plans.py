@@ -93,7 +93,9 @@ def test_tasks_that_hold_huge_documents_are_few_and_even(spark, monkeypatch):
     want = {r.chart_id: r.html for r in ChartPipeline(tables).documents().collect()}
     for name, value in {"HUGE_DOCUMENT": 10 * pipeline.CELL_BYTES, "HUGE_CORES": 1 << 20, "HUGE_TASK_BYTES": 10_000}.items():
         monkeypatch.setattr(pipeline, name, value)
-    got = ChartPipeline(tables).documents().withColumn("task", F.spark_partition_id()).collect()
+    documents = ChartPipeline(tables).documents()
+    assert _plan(documents).count("REPARTITION_BY_NUM") == 2  # the other documents are joined in a stage before
+    got = documents.withColumn("task", F.spark_partition_id()).collect()
     assert {r.chart_id: r.html for r in got} == want and len(got) == 7
     tasks = {r.chart_id: r.task for r in got}
     assert [tasks.pop(c) for c in range(1, 6)] == [0, 1, 2, 2, 1] and min(tasks.values()) > 2
